@@ -46,3 +46,9 @@ def approx_heavy_hitter_movies(ratings: DataFrame, share: float = 0.01) -> DataF
     total = rated.agg(F.count(F.lit(1))).scalar()
     counts = rated.groupBy("movieId").agg(F.count(F.lit(1)).alias("est_count"))
     return counts.filter(F.col("est_count") >= total * F.lit(share))
+
+
+HEAVY_HITTER_MOVIES_SQL = """
+SELECT movieId, count(*) AS est_count FROM ratings WHERE movieId IS NOT NULL GROUP BY movieId
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM ratings WHERE movieId IS NOT NULL)
+"""

@@ -94,3 +94,10 @@ SELECT t.movieId, t.title,
   CASE WHEN l.tmdbId IS NOT NULL THEN 'https://www.themoviedb.org/movie/' || CAST(l.tmdbId AS VARCHAR) END AS tmdb_url
 FROM t LEFT JOIN links l ON l.movieId = t.movieId
 """
+
+
+EVENT_TIME_SQL = """
+SELECT userId, movieId, rating, timestamp,
+       CASE WHEN timestamp >= 0 AND timestamp < 253402300800 THEN make_timestamp(timestamp * 1000000) END AS event_time
+FROM ratings
+"""

@@ -49,3 +49,35 @@ def tag_genome_agreement(norm: DataFrame, genome_scores: DataFrame, genome_tags:
     users = matched.groupBy("movieId", "tagId").agg(F.count(F.lit(1)).alias("n_users"))
     scores = genome_scores.select("movieId", "tagId", "relevance")
     return users.join(scores, ["movieId", "tagId"], "left").select("movieId", "tagId", "n_users", "relevance")
+
+
+_NORM_SQL = "regexp_replace(regexp_replace(lower(nfc_normalize({c})), '\\s+', ' ', 'g'), '^ | $', '', 'g')"
+
+NORMALIZED_TAGS_SQL = """
+SELECT userId, movieId, tag_norm, min(timestamp) AS first_ts FROM (
+  SELECT userId, movieId, """ + _NORM_SQL.format(c="tag") + """ AS tag_norm, timestamp
+  FROM tags WHERE userId IS NOT NULL AND movieId IS NOT NULL AND tag IS NOT NULL)
+WHERE tag_norm <> '' GROUP BY userId, movieId, tag_norm
+"""
+
+TAG_COUNTS_PER_MOVIE_SQL = """
+SELECT movieId, tag_norm, count(*) AS n_users FROM (""" + NORMALIZED_TAGS_SQL + """) GROUP BY movieId, tag_norm
+"""
+
+POPULAR_TAGS_SQL = """
+SELECT CAST(rank AS INTEGER) AS rank, tag_norm, n_users, n_movies FROM (
+  SELECT tag_norm, n_users, n_movies,
+         row_number() OVER (ORDER BY n_users DESC, n_movies DESC, tag_norm ASC) AS rank
+  FROM (SELECT tag_norm, count(DISTINCT userId) AS n_users, count(DISTINCT movieId) AS n_movies
+        FROM (""" + NORMALIZED_TAGS_SQL + """) GROUP BY tag_norm))
+WHERE rank <= 20
+"""
+
+TAG_GENOME_AGREEMENT_SQL = """
+WITH n AS (""" + NORMALIZED_TAGS_SQL + """),
+g AS (SELECT tagId, """ + _NORM_SQL.format(c="tag") + """ AS tag_norm FROM genome_tags),
+u AS (SELECT n.movieId, g.tagId, count(DISTINCT n.userId) AS n_users FROM n JOIN g ON n.tag_norm = g.tag_norm
+      GROUP BY n.movieId, g.tagId)
+SELECT u.movieId, u.tagId, u.n_users, s.relevance FROM u
+LEFT JOIN genome_scores s ON s.movieId = u.movieId AND s.tagId = u.tagId
+"""
