@@ -41,3 +41,17 @@ SELECT a AS movieId, CAST(rank AS INTEGER) AS rank, b AS similar_movieId, sim AS
   SELECT a, b, sim, row_number() OVER (PARTITION BY a ORDER BY sim DESC, b ASC) AS rank FROM pairs)
 WHERE rank <= 10
 """
+
+
+def approx_similar_movies(genome_scores: DataFrame, genome_tags: DataFrame, k: int = 10,
+                          probe_share: float = 0.5) -> DataFrame:
+    """Like ``similar_movies_by_genome`` with cluster pruning: each movie is
+    compared only with movies of the clusters that can still place in its top k."""
+    from reelcraft.operators.ann import approx_top_k_by_dot
+    vectors = genome_vectors(genome_scores, genome_tags, fill=0.0).select("movieId", "relevance")
+    nested = approx_top_k_by_dot(vectors, vectors, k, query_id="movieId", item_id="movieId",
+                                 query_vec="relevance", item_vec="relevance", exclude_self=True,
+                                 normalize=True, probe_share=probe_share)
+    return flatten_top_k(nested).select(F.col("qid").alias("movieId"), "rank",
+                                        F.col("item").alias("similar_movieId"),
+                                        F.col("score").alias("similarity"))

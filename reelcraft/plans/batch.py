@@ -247,3 +247,15 @@ def recommendation_item_coverage(spark: SparkSession, tables_dir: str) -> DataFr
     flat = recommend.recommend_flat(_t(spark, tables_dir, "user_factors"),
                                     _t(spark, tables_dir, "item_factors"), k=10)
     return recommend.recommendation_item_coverage(flat)
+
+
+def approx_recommend_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten movies per user from the saved vectors, with cluster pruning."""
+    return recommend.approx_recommend_flat(_t(spark, tables_dir, "user_factors"),
+                                           _t(spark, tables_dir, "item_factors"), k=10)
+
+
+def approx_similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten near neighbours per genome movie, with cluster pruning."""
+    return similarity.approx_similar_movies(_t(spark, tables_dir, "genome_scores"),
+                                            _t(spark, tables_dir, "genome_tags"), k=10)
