@@ -115,7 +115,8 @@ def approx_top_k_by_dot(queries: DataFrame, items: DataFrame, k: int, *, query_i
                         seed: int = 42) -> DataFrame:
     """Cluster-pruned top-k with the output layout of ``topk.top_k_by_dot``.
 
-    ``probe_share`` is the largest share of clusters a query may visit.
+    ``probe_share`` is the share of clusters a query may visit; the budget is
+    raised where needed so that it covers about 4k items.
     Vectors must be non-negative for the pruning bound to hold.
     """
     spark = queries.sparkSession
@@ -131,5 +132,8 @@ def approx_top_k_by_dot(queries: DataFrame, items: DataFrame, k: int, *, query_i
     n_clusters = n_clusters or max(1, int(math.sqrt(n_items)))
     clustered = cluster_items(it, min(n_clusters, n_items), normalize, seed).toPandas()
     packed = spark.sparkContext.broadcast(_pack(clustered))
-    max_probes = max(1, math.ceil(probe_share * clustered["cluster"].nunique()))
+    n_used = clustered["cluster"].nunique()
+    # Visit at least enough clusters to expect 4k candidates, whatever the share.
+    enough_for_k = math.ceil(4 * k * n_used / max(len(clustered), 1))
+    max_probes = max(1, math.ceil(probe_share * n_used), enough_for_k)
     return q.mapInPandas(lambda b: _search(b, packed, k, max_probes, normalize, exclude_self), RESULT_SCHEMA)
