@@ -113,7 +113,7 @@ def approx_top_k_by_dot(queries: DataFrame, items: DataFrame, k: int, *, query_i
                         exclude_self: bool = False, normalize: bool = False, n_clusters: int | None = None,
                         probe_share: float = 0.5, block_bytes: int = DEFAULT_BLOCK_BYTES,
                         seed: int = 42) -> DataFrame:
-    """Cluster-pruned top-k with the output layout of ``topk.top_k_by_dot``.
+    """Cluster-pruned top-k with the nested layout of ``topk.top_k_by_dot``.
 
     ``probe_share`` is the share of clusters a query may visit; the budget is
     raised where needed so that it covers about 4k items.
@@ -128,7 +128,7 @@ def approx_top_k_by_dot(queries: DataFrame, items: DataFrame, k: int, *, query_i
     if n_items == 0 or n_items * (dim * 8 + 24) > block_bytes:
         return top_k_by_dot(queries, items, k, query_id=query_id, item_id=item_id, query_vec=query_vec,
                             item_vec=item_vec, exclude_self=exclude_self, normalize=normalize,
-                            block_bytes=block_bytes)
+                            nested=True, block_bytes=block_bytes)
     n_clusters = n_clusters or max(1, int(math.sqrt(n_items)))
     clustered = cluster_items(it, min(n_clusters, n_items), normalize, seed).toPandas()
     packed = spark.sparkContext.broadcast(_pack(clustered))

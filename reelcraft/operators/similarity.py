@@ -18,10 +18,10 @@ def similar_movies_by_genome(genome_scores: DataFrame, genome_tags: DataFrame, k
     top-k operator, with the movie itself excluded.
     """
     vectors = genome_vectors(genome_scores, genome_tags, fill=0.0).select("movieId", "relevance")
-    nested = top_k_by_dot(vectors, vectors, k, query_id="movieId", item_id="movieId",
-                          query_vec="relevance", item_vec="relevance", exclude_self=True,
-                          normalize=True, block_bytes=block_bytes)
-    return flatten_top_k(nested).select(F.col("qid").alias("movieId"), "rank",
+    flat = top_k_by_dot(vectors, vectors, k, query_id="movieId", item_id="movieId",
+                        query_vec="relevance", item_vec="relevance", exclude_self=True,
+                        normalize=True, block_bytes=block_bytes)
+    return flat.select(F.col("qid").alias("movieId"), "rank",
                                         F.col("item").alias("similar_movieId"),
                                         F.col("score").alias("similarity"))
 

@@ -44,7 +44,12 @@ def _rows(rng, n, dim, ids=None, ties=False):
 
 
 def _as_dict(df):
-    return {r.qid: list(zip(r["items"], r["scores"])) for r in df.collect()}
+    if "items" in df.columns:
+        return {r.qid: list(zip(r["items"], r["scores"])) for r in df.collect()}
+    out = {}
+    for r in sorted(df.collect(), key=lambda r: (r.qid, r.rank)):
+        out.setdefault(r.qid, []).append((r.item, r.score))
+    return out
 
 
 def _same(got, want):
@@ -61,11 +66,12 @@ def test_top_k_rows_breaks_ties_by_column():
 
 
 @pytest.mark.parametrize("block_bytes", [64 * 1024 * 1024, 300])
-def test_matches_brute_force_with_ties_and_blocks(spark, block_bytes):
+@pytest.mark.parametrize("nested", [False, True])
+def test_matches_brute_force_with_ties_and_blocks(spark, block_bytes, nested):
     rng = np.random.default_rng(7)
     q = _rows(rng, 40, 3, ties=True)
     it = _rows(rng, 25, 3, ids=list(range(100, 125)), ties=True)
-    got = _as_dict(top_k_by_dot(_frame(spark, q), _frame(spark, it), 4, block_bytes=block_bytes))
+    got = _as_dict(top_k_by_dot(_frame(spark, q), _frame(spark, it), 4, nested=nested, block_bytes=block_bytes))
     _same(got, _brute(q, it, 4))
 
 
