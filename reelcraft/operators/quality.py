@@ -124,64 +124,58 @@ HAVING count(DISTINCT (timestamp, rating)) >= 2
 """
 
 
-def _repeated_keys(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows minus distinct keys; NULL counts as a value in a grouping key."""
-    per_key = df.groupBy(*keys).count()
-    return per_key.agg((F.sum("count") - F.count(F.lit(1))).alias("violations"))
-
-
-def _rule(name: str, counted: DataFrame) -> DataFrame:
-    return counted.select(F.lit(name).alias("rule"),
-                          F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
+def _rule(name: str, value) -> DataFrame:
+    return value.select(F.lit(name).alias("rule"),
+                        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
 
 
 def dataset_audit(ratings: DataFrame, movies: DataFrame, tags: DataFrame, links: DataFrame,
                   genome_scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
     """One row per rule with the number of breaches.
 
-    Each rule is an aggregation of one or two tables; checks of one table run
-    in a single scan where the rules allow.  Anti joins find ids missing from
-    a reference table.  The genome density check multiplies counts instead of
-    building the movie-by-tag grid.
+    Every rule is the cheapest aggregation that answers it: row checks of a
+    table share one ungrouped aggregation (no shuffle); per-user and per-movie
+    counts are combined map-side before their shuffle; rules that compare two
+    tables anti-join those small per-id counts rather than the rows; repeated
+    keys are rows minus groups of the key.  The genome density check
+    multiplies counts instead of building the movie-by-tag grid.
     """
-    r = ratings
-    rating_rules = r.agg(
+    one = F.lit(1)
+    row_checks = ratings.agg(
         F.count_if(F.col("rating").isNotNull() & ~on_scale("rating")).alias("off_scale"),
         F.count_if(F.col("userId").isNull() | F.col("movieId").isNull()
-                   | F.col("rating").isNull() | F.col("timestamp").isNull()).alias("null_field"),
-    )
-    off_scale = rating_rules.select(F.col("off_scale").alias("violations"))
-    null_field = rating_rules.select(F.col("null_field").alias("violations"))
-    under_20 = (r.groupBy("userId").count().filter(F.col("count") < 20)
-                .agg(F.count(F.lit(1)).alias("violations")))
-    movie_ids = movies.select("movieId").distinct()
-    unknown_movie = (r.filter(F.col("movieId").isNotNull()).join(movie_ids, "movieId", "left_anti")
-                     .agg(F.count(F.lit(1)).alias("violations")))
-    rating_users = r.select("userId").distinct()
-    tag_unknown_user = (tags.join(rating_users, "userId", "left_anti")
-                        .agg(F.count(F.lit(1)).alias("violations")))
-    genre_invalid = movies.agg(F.count_if(~is_valid_genre_list("genres")).alias("violations"))
-    tag_ids = genome_tags.select("tagId").distinct()
-    n_tags = tag_ids.agg(F.count(F.lit(1))).scalar()
-    n_movies = genome_scores.select("movieId").distinct().agg(F.count(F.lit(1))).scalar()
-    n_cells = (genome_scores.join(tag_ids, "tagId", "left_semi")
-               .select("movieId", "tagId").distinct().agg(F.count(F.lit(1))).scalar())
-    genome_missing = (genome_tags.sparkSession.range(1)
-                      .select((n_tags * n_movies - n_cells).alias("violations")))
+                   | F.col("rating").isNull() | F.col("timestamp").isNull()).alias("null_field"))
+    per_user = ratings.groupBy("userId").agg(F.count(one).alias("n"))
+    per_movie = ratings.filter(F.col("movieId").isNotNull()).groupBy("movieId").agg(F.count(one).alias("n"))
+    tags_per_user = tags.groupBy("userId").agg(F.count(one).alias("n"))
+    known_movies = movies.select("movieId").distinct()
+    rating_users = ratings.select("userId").distinct()
+
+    def repeated(df: DataFrame, keys: list[str]) -> DataFrame:
+        return df.groupBy(*keys).count().agg((F.sum("count") - F.count(one)).alias("violations"))
+
+    listed_tags = genome_tags.select("tagId").distinct()
+    n_tags = listed_tags.agg(F.count(one)).scalar()
+    n_movies = genome_scores.select("movieId").distinct().agg(F.count(one)).scalar()
+    n_cells = (genome_scores.join(listed_tags, "tagId", "left_semi").select("movieId", "tagId")
+               .distinct().agg(F.count(one)).scalar())
+    spark = ratings.sparkSession
     parts = [
-        _rule("rating_off_scale", off_scale),
-        _rule("ratings_null_field", null_field),
-        _rule("user_under_20_ratings", under_20),
-        _rule("rating_unknown_movie", unknown_movie),
-        _rule("tag_unknown_user", tag_unknown_user),
-        _rule("genre_invalid", genre_invalid),
-        _rule("genome_cell_missing", genome_missing),
-        _rule("repeated_key_ratings", _repeated_keys(r, ["userId", "movieId"])),
-        _rule("repeated_key_tags", _repeated_keys(tags, ["userId", "movieId", "tag"])),
-        _rule("repeated_key_movies", _repeated_keys(movies, ["movieId"])),
-        _rule("repeated_key_links", _repeated_keys(links, ["movieId"])),
-        _rule("repeated_key_genome_scores", _repeated_keys(genome_scores, ["movieId", "tagId"])),
-        _rule("repeated_key_genome_tags", _repeated_keys(genome_tags, ["tagId"])),
+        _rule("rating_off_scale", row_checks.select(F.col("off_scale").alias("violations"))),
+        _rule("ratings_null_field", row_checks.select(F.col("null_field").alias("violations"))),
+        _rule("user_under_20_ratings", per_user.filter(F.col("n") < 20).agg(F.count(one).alias("violations"))),
+        _rule("rating_unknown_movie", per_movie.join(known_movies, "movieId", "left_anti")
+              .agg(F.sum("n").alias("violations"))),
+        _rule("tag_unknown_user", tags_per_user.join(rating_users, "userId", "left_anti")
+              .agg(F.sum("n").alias("violations"))),
+        _rule("genre_invalid", movies.agg(F.count_if(~is_valid_genre_list("genres")).alias("violations"))),
+        _rule("genome_cell_missing", spark.range(1).select((n_tags * n_movies - n_cells).alias("violations"))),
+        _rule("repeated_key_ratings", repeated(ratings, ["userId", "movieId"])),
+        _rule("repeated_key_tags", repeated(tags, ["userId", "movieId", "tag"])),
+        _rule("repeated_key_movies", repeated(movies, ["movieId"])),
+        _rule("repeated_key_links", repeated(links, ["movieId"])),
+        _rule("repeated_key_genome_scores", repeated(genome_scores, ["movieId", "tagId"])),
+        _rule("repeated_key_genome_tags", repeated(genome_tags, ["tagId"])),
     ]
     return reduce(DataFrame.unionByName, parts)
 
