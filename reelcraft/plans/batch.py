@@ -259,3 +259,53 @@ def approx_similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten near neighbours per genome movie, with cluster pruning."""
     return similarity.approx_similar_movies(_t(spark, tables_dir, "genome_scores"),
                                             _t(spark, tables_dir, "genome_tags"), k=10)
+
+
+# --- steps of the original training and serving scripts --------------------
+
+def rename_factor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared ratings joined to the factor ids renamed ``userId_model`` and
+    ``movieId_model`` (inner joins, so only rows the model knows remain)."""
+    prepared = interactions.prepare_interactions(_t(spark, tables_dir, "ratings"))
+    users = _t(spark, tables_dir, "user_factors").select(F.col("id").cast("int").alias("userId_model"))
+    items = _t(spark, tables_dir, "item_factors").select(F.col("id").cast("int").alias("movieId_model"))
+    return (prepared.join(users, prepared["userId"] == users["userId_model"])
+            .join(items, prepared["movieId"] == items["movieId_model"])
+            .select("userId", "movieId", "rating", "userId_model", "movieId_model"))
+
+
+def join_known_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared ratings whose user has a vector."""
+    prepared = interactions.prepare_interactions(_t(spark, tables_dir, "ratings"))
+    users = _t(spark, tables_dir, "user_factors").select(F.col("id").cast("int").alias("userId"))
+    return prepared.join(users, "userId", "left_semi").select("userId", "movieId", "rating")
+
+
+def join_known_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Prepared ratings whose movie has a vector."""
+    prepared = interactions.prepare_interactions(_t(spark, tables_dir, "ratings"))
+    items = _t(spark, tables_dir, "item_factors").select(F.col("id").cast("int").alias("movieId"))
+    return prepared.join(items, "movieId", "left_semi").select("userId", "movieId", "rating")
+
+
+def explode_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per user and list element (``userId, rec``), the rank dropped."""
+    nested = recommend.recommend_top_k(_t(spark, tables_dir, "user_factors"),
+                                       _t(spark, tables_dir, "item_factors"), k=10)
+    return nested.select("userId", F.explode("recommendations").alias("rec"))
+
+
+def project_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The exploded lists projected to ``userId, movieId_recommended, score``."""
+    return explode_recommendations(spark, tables_dir).select(
+        "userId", F.col("rec.movieId").alias("movieId_recommended"), F.col("rec.rating").alias("score"))
+
+
+PREVIEW_ROWS = 20
+
+
+def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 20 serving rows in a total order (user, then movie), as a
+    repeatable preview of a published table."""
+    flat = recommend.recommend_flat(_t(spark, tables_dir, "user_factors"), _t(spark, tables_dir, "item_factors"))
+    return flat.orderBy("userId", "movieId_recommended").limit(PREVIEW_ROWS)
