@@ -67,14 +67,15 @@ FROM links
 def movie_dimension(movies: DataFrame, links: DataFrame) -> DataFrame:
     """One row per movie: smallest title, its year, sorted distinct genres and URLs.
 
-    The catalogue is grouped once by movieId; each movie's genre lists are
-    merged inside its group, which holds only that movie's few rows.  The
-    links table is unique by movieId, so the left join adds at most one row.
+    Genres are made distinct per movie before they are collected, so a
+    movie's list is bounded by the number of genre names however often the
+    movie is listed.  The links table is unique by movieId, so the left join
+    adds at most one row.
     """
-    per_movie = movies.groupBy("movieId").agg(
-        F.min("title").alias("title"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(real_genres("genres"))))).alias("genres"),
-    )
+    titles = movies.groupBy("movieId").agg(F.min("title").alias("title"))
+    genres = movie_genres(movies).groupBy("movieId").agg(F.array_sort(F.collect_list("genre")).alias("genres"))
+    per_movie = (titles.join(genres, "movieId", "left")
+                 .select("movieId", "title", F.coalesce("genres", F.array().cast("array<string>")).alias("genres")))
     urls = links.select("movieId", imdb_url("imdbId").alias("imdb_url"),
                         tmdb_url("tmdbId").alias("tmdb_url"))
     return (per_movie.join(urls, "movieId", "left")

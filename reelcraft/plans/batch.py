@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelcraft.operators import (approx, catalog, factors, genome, interactions, pairs, quality,
                                  recommend, similarity, stats, tags)
+from reelcraft.session import materialize
 from reelcraft.sources.tables import read_table
 
 ROW_CAP = 1_500_000
@@ -244,8 +245,10 @@ def recommendations_excluding_seen(spark: SparkSession, tables_dir: str) -> Data
 
 
 def recommendation_item_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
-    flat = recommend.recommend_flat(_t(spark, tables_dir, "user_factors"),
-                                    _t(spark, tables_dir, "item_factors"), k=10)
+    """Spread of the serving rows over movies.  The rows are checkpointed once,
+    so the per-movie counts and the user total do not rank twice."""
+    flat = materialize(recommend.recommend_flat(_t(spark, tables_dir, "user_factors"),
+                                                _t(spark, tables_dir, "item_factors"), k=10))
     return recommend.recommendation_item_coverage(flat)
 
 

@@ -88,3 +88,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df):
+    """Reliably checkpoint ``df`` into the shared folder and cut its lineage.
+
+    Used where a result is read more than once, or where a job overwrites the
+    very table it read from.
+    """
+    shared_folder(df.sparkSession)
+    return df.checkpoint()

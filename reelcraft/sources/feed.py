@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcraft.session import ship_package
+from reelcraft.session import materialize, ship_package
 
 
 def split_csv_record(text: str) -> list[str | None]:
@@ -110,7 +110,7 @@ def write_feed(parsed: DataFrame, valid_path: str, quarantine_path: str) -> None
     The parse runs once; its result is checkpointed and both outputs are
     written from it.
     """
-    done = parsed.checkpoint()
+    done = materialize(parsed)
     (done.filter(F.col("error").isNull()).select("batch", "line_no", "movieId", "title", "genres")
      .write.mode("overwrite").parquet(valid_path))
     done.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
@@ -140,6 +140,6 @@ def upsert_movies_from_feed(movies_path: str, lines: DataFrame) -> DataFrame:
     spark = lines.sparkSession
     movies = spark.read.parquet(movies_path)
     parsed = parse_catalog_feed(lines)
-    merged = merge_movies(movies, parsed.filter(F.col("error").isNull())).checkpoint()
+    merged = materialize(merge_movies(movies, parsed.filter(F.col("error").isNull())))
     merged.write.mode("overwrite").parquet(movies_path)
     return spark.read.parquet(movies_path)

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcraft.session import materialize
+
 
 def winners(df: DataFrame, keys: list[str], order: list, value_cols: list[str]) -> DataFrame:
     """One row per key: the largest ``order`` struct; NULL orders below any value."""
@@ -35,7 +37,7 @@ def upsert_bucketed(updates: DataFrame, table_dir: str, schema: T.StructType, ke
     if not touched:
         return
     current = read_bucketed(spark, table_dir, schema).filter(F.col("bucket").isin(touched))
-    merged = winners(current.unionByName(incoming), keys + ["bucket"], order, values).checkpoint()
+    merged = materialize(winners(current.unionByName(incoming), keys + ["bucket"], order, values))
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(table_dir))
 
