@@ -27,8 +27,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcraft.operators.topk import (CHUNK_ENTRIES, DEFAULT_BLOCK_BYTES, RESULT_SCHEMA, _collect_block,
-                                      top_k_by_dot)
+from reelcraft.operators.topk import CHUNK_ENTRIES, DEFAULT_BLOCK_BYTES, RESULT_SCHEMA, top_k_by_dot
 from reelcraft.session import ship_package
 
 
