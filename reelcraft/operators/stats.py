@@ -189,3 +189,22 @@ FROM d JOIN g ON d.movieId = g.movieId WHERE d.rating IS NOT NULL GROUP BY d.use
 
 
 USER_GENRE_PREFERENCES_SQL = _user_genre_preferences_sql()
+
+
+def weekly_active_users(ratings: DataFrame) -> DataFrame:
+    """Active users and ratings per UTC week (weeks start on Monday).
+
+    Rows without a usable epoch-second time fall in one row with week NULL.
+    """
+    from reelcraft.functions.time import utc_day
+    week = F.date_trunc("week", utc_day("timestamp")).cast("date")
+    return (ratings.withColumn("week", week).groupBy("week")
+            .agg(F.countDistinct("userId").alias("n_users"), F.count(F.lit(1)).alias("n_ratings")))
+
+
+WEEKLY_ACTIVE_USERS_SQL = """
+SELECT CASE WHEN timestamp BETWEEN 0 AND 2147483647
+            THEN CAST(date_trunc('week', make_timestamp(timestamp * 1000000)) AS DATE) END AS week,
+       count(DISTINCT userId) AS n_users, count(*) AS n_ratings
+FROM ratings GROUP BY 1
+"""

@@ -312,3 +312,8 @@ def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     repeatable preview of a published table."""
     flat = recommend.recommend_flat(_t(spark, tables_dir, "user_factors"), _t(spark, tables_dir, "item_factors"))
     return flat.orderBy("userId", "movieId_recommended").limit(PREVIEW_ROWS)
+
+
+def weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active users and ratings per UTC week."""
+    return stats.weekly_active_users(_t(spark, tables_dir, "ratings"))

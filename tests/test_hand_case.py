@@ -64,3 +64,16 @@ def test_excluding_seen(model, spark):
     uf, itf, rows = model
     got = sorted(tuple(r) for r in recommend.recommendations_excluding_seen(uf, itf, rows, k=2).collect())
     assert got == [(1, 30, 1.0), (2, 20, 5.0)]
+
+
+def test_ranking_metrics(spark):
+    from reelcraft.plans.train import ranking_metrics
+    recs = spark.createDataFrame([(1, 10, 4.0), (1, 20, 3.0), (2, 30, 5.0), (2, 10, 1.0)],
+                                 "userId int, movieId_recommended int, score float")
+    heldout = spark.createDataFrame([(1, 10, 5.0), (1, 40, 4.5), (2, 20, 4.0), (3, 10, 5.0), (2, 30, 2.0)],
+                                    "userId int, movieId int, rating float")
+    r = ranking_metrics(recs, heldout, k=2).first()
+    assert r.n_users == 3
+    assert r.precision_at_k == pytest.approx((1 / 2 + 0 + 0) / 3)
+    assert r.recall_at_k == pytest.approx((1 / 2 + 0 + 0) / 3)
+    assert r.hit_rate == pytest.approx(1 / 3)
