@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelcraft.session import bounded_broadcast
+
 from reelcraft.operators.stats import _rank_rows
 
 
 def genome_labels(genome_scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
-    """Relevance rows with the tag's name; the fixed-size tag list is broadcast."""
+    """Relevance rows with the tag's name; the fixed-size tag list is broadcast
+    after its count confirms the size."""
     names = genome_tags.select("tagId", "tag")
-    return (genome_scores.join(F.broadcast(names), "tagId", "left")
+    return (genome_scores.join(bounded_broadcast(names), "tagId", "left")
             .select("movieId", "tagId", "tag", "relevance"))
 
 
@@ -38,7 +41,7 @@ def genome_vectors(genome_scores: DataFrame, genome_tags: DataFrame, fill=None)
     """
     positions = tag_positions(genome_tags)
     n_tags = positions.count()
-    cells = genome_scores.join(F.broadcast(positions), "tagId")
+    cells = genome_scores.join(bounded_broadcast(positions), "tagId")
     per_movie = cells.groupBy("movieId").agg(F.map_from_entries(
         F.collect_list(F.struct("pos", "relevance"))).alias("cells"))
     fill_value = F.lit(fill).cast("double")
@@ -67,7 +70,7 @@ def movie_genome_top_tags(genome_scores: DataFrame, genome_tags: DataFrame, k: i
     top = _rank_rows(genome_scores.select("movieId", "tagId", "relevance"), order, k,
                      partition_by=["movieId"])
     names = genome_tags.select("tagId", "tag")
-    return (top.join(F.broadcast(names), "tagId", "left")
+    return (top.join(bounded_broadcast(names), "tagId", "left")
             .select("movieId", F.col("rank").cast("int"), "tagId", "tag", "relevance"))
 
 
