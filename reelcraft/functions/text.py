@@ -3,6 +3,7 @@
 A tag is brought to Unicode NFC form, lower-cased, every run of white space
 becomes one space and outer spaces go.  Spark SQL has no Unicode normalisation
 function, so the NFC step is an Arrow-batched pandas UDF; the rest is built-in.
+``with_tag_norm`` sends only tags with non-ASCII characters through it.
 """
 
 from __future__ import annotations
@@ -21,6 +22,29 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
 
+def _collapse(t: Column) -> Column:
+    collapsed = F.regexp_replace(F.lower(t), r"\s+", " ")
+    return F.regexp_replace(collapsed, r"^ | $", "")
+
+
+def is_ascii(text: Column | str) -> Column:
+    """True for ASCII-only (or NULL) text, whose NFC form is itself."""
+    t = F.col(text) if isinstance(text, str) else text
+    return F.coalesce(t.rlike(r"^[\x00-\x7F]*$"), F.lit(True))
+
+
+def with_tag_norm(df, tag_col: str = "tag", out: str = "tag_norm"):
+    """``df`` with the cleaned tag in ``out``.
+
+    ASCII-only tags (the great majority) are cleaned with built-in functions
+    alone; only the others go through the NFC helper.  The two halves are
+    filters of the same input, united again.
+    """
+    plain = df.filter(is_ascii(tag_col)).withColumn(out, _collapse(F.col(tag_col)))
+    other = df.filter(~is_ascii(tag_col)).withColumn(out, normalize_tag(tag_col))
+    return plain.unionByName(other)
+
+
 def normalize_tag(tag: Column | str) -> Column:
     """Cleaned tag text (see the module notes); the session must be active."""
     from pyspark.sql import SparkSession
@@ -30,5 +54,4 @@ def normalize_tag(tag: Column | str) -> Column:
     if active is not None:
         ship_package(active)
     t = F.col(tag) if isinstance(tag, str) else tag
-    collapsed = F.regexp_replace(F.lower(nfc(t)), r"\s+", " ")
-    return F.regexp_replace(collapsed, r"^ | $", "")
+    return _collapse(nfc(t))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from reelcraft.session import bounded_broadcast
 
-from reelcraft.functions.text import normalize_tag
+from reelcraft.functions.text import normalize_tag, with_tag_norm
 from reelcraft.operators.stats import _rank_rows
 
 
@@ -20,7 +20,7 @@ def normalized_tags(tags: DataFrame) -> DataFrame:
     """
     present = tags.filter(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
                           & F.col("tag").isNotNull())
-    cleaned = present.select("userId", "movieId", normalize_tag("tag").alias("tag_norm"), "timestamp")
+    cleaned = with_tag_norm(present.select("userId", "movieId", "tag", "timestamp")).drop("tag")
     return (cleaned.filter(F.col("tag_norm") != "")
             .groupBy("userId", "movieId", "tag_norm")
             .agg(F.min("timestamp").alias("first_ts")))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from reelcraft.functions.text import normalize_tag
+from reelcraft.functions.text import with_tag_norm
 from reelcraft.functions.time import day_of_instant, is_epoch_seconds
 from reelcraft.sources.schemas import RATINGS_SOURCE, TAGS_SOURCE
 from reelcraft.streaming.sink import read_bucketed, upsert_bucketed
@@ -135,7 +135,8 @@ def start_tag_counts(spark: SparkSession, source_dir: str, table_dir: str, check
     stream = read_file_stream(spark, source_dir, TAGS_SOURCE, max_files_per_trigger)
     present = stream.filter(F.col("userId").isNotNull() & F.col("movieId").isNotNull()
                             & F.col("tag").isNotNull())
-    cleaned = present.select(normalize_tag("tag").alias("tag_norm"), "userId").filter(F.col("tag_norm") != "")
+    cleaned = with_tag_norm(present.select("tag", "userId")).select("tag_norm", "userId").filter(
+        F.col("tag_norm") != "")
     per_user = cleaned.groupBy("tag_norm", "userId").agg(F.count(F.lit(1)).alias("n_rows"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
