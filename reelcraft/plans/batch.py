@@ -87,58 +87,71 @@ def dataset_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- statistics ------------------------------------------------------------
 
 def movie_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, distinct users, mean, minimum and maximum rating per movie."""
     return stats.movie_rating_stats(_t(spark, tables_dir, "ratings"))
 
 
 def user_activity_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, distinct movies, mean rating and first and last time per user."""
     return stats.user_activity_stats(_t(spark, tables_dir, "ratings"))
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of ratings at each rating value, NULL and off-scale values included."""
     return stats.rating_histogram(_t(spark, tables_dir, "ratings"))
 
 
 def monthly_rating_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, active users and mean rating per UTC calendar month."""
     return stats.monthly_rating_volume(_t(spark, tables_dir, "ratings"))
 
 
 def genre_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings, rated movies and mean rating per genre."""
     return stats.genre_rating_stats(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
 
 
 def top_rated_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 best-rated movies among those with at least 50 ratings."""
     return stats.top_rated_movies(stats.movie_rating_stats(_t(spark, tables_dir, "ratings")))
 
 
 def top_movies_per_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per genre, the 10 best-rated movies with at least 20 ratings."""
     return stats.top_movies_per_genre(stats.movie_rating_stats(_t(spark, tables_dir, "ratings")),
                                       _t(spark, tables_dir, "movies"))
 
 
 def genre_year_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies, ratings and mean rating per genre and release year."""
     return stats.genre_year_trends(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
 
 
 def user_genre_preferences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's ratings and mean rating per genre, from their latest ratings."""
     latest = quality.dedupe_ratings(_t(spark, tables_dir, "ratings"))
     return stats.user_genre_preferences(latest, _t(spark, tables_dir, "movies"))
 
 
 def co_rated_movie_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movie pairs rated by at least 20 common users, with that count."""
     return pairs.co_rated_movie_pairs(_t(spark, tables_dir, "ratings"), min_users=20)
 
 
 # --- approximate statistics ------------------------------------------------
 
 def approx_distinct_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct raters per movie (HyperLogLog sketches)."""
     return approx.approx_distinct_raters(_t(spark, tables_dir, "ratings"))
 
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating count with approximate median and 90th percentile per movie."""
     return approx.approx_rating_quantiles(_t(spark, tables_dir, "ratings"))
 
 
 def approx_heavy_hitter_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies holding at least 1% of all ratings, with their counts."""
     return approx.approx_heavy_hitter_movies(_t(spark, tables_dir, "ratings"))
 
 
@@ -152,55 +165,67 @@ def event_time(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def title_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Movies with the release year at the end of their title."""
     return catalog.with_title_year(_t(spark, tables_dir, "movies"))
 
 
 def external_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rating-site, IMDb and TMDB page addresses of every links row."""
     return catalog.external_urls(_t(spark, tables_dir, "links"))
 
 
 def explode_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per movie and genre element, as written."""
     return catalog.explode_genres(_t(spark, tables_dir, "movies"))
 
 
 def movie_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One clean row per movie: title, year, genre list and external addresses."""
     return catalog.movie_dimension(_t(spark, tables_dir, "movies"), _t(spark, tables_dir, "links"))
 
 
 # --- tags and genome -------------------------------------------------------
 
 def normalized_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned tags, one row per user, movie and cleaned tag, with the first time."""
     return tags.normalized_tags(_t(spark, tables_dir, "tags"))
 
 
 def tag_counts_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct users per movie and cleaned tag."""
     return tags.tag_counts_per_movie(tags.normalized_tags(_t(spark, tables_dir, "tags")))
 
 
 def popular_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 cleaned tags applied by the most users."""
     return tags.popular_tags(tags.normalized_tags(_t(spark, tables_dir, "tags")))
 
 
 def tag_genome_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users who applied a genome tag to a movie, beside the genome relevance."""
     norm = tags.normalized_tags(_t(spark, tables_dir, "tags"))
     return tags.tag_genome_agreement(norm, _t(spark, tables_dir, "genome_scores"),
                                      _t(spark, tables_dir, "genome_tags"))
 
 
 def genome_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Genome relevance rows with their tag names."""
     return genome.genome_labels(_t(spark, tables_dir, "genome_scores"), _t(spark, tables_dir, "genome_tags"))
 
 
 def genome_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One relevance vector per genome movie in tag order, with missing cells counted."""
     return genome.genome_vectors(_t(spark, tables_dir, "genome_scores"), _t(spark, tables_dir, "genome_tags"))
 
 
 def movie_genome_top_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genome movie's five most relevant tags."""
     return genome.movie_genome_top_tags(_t(spark, tables_dir, "genome_scores"),
                                         _t(spark, tables_dir, "genome_tags"))
 
 
 def similar_movies_by_genome(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each genome movie's ten nearest movies by cosine of relevance profiles."""
     return similarity.similar_movies_by_genome(_t(spark, tables_dir, "genome_scores"),
                                                _t(spark, tables_dir, "genome_tags"))
 
@@ -208,37 +233,44 @@ def similar_movies_by_genome(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- saved factor model ----------------------------------------------------
 
 def model_factors_long(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's vectors, one value per row."""
     return factors.factors_long(_t(spark, tables_dir, "user_factors"), _t(spark, tables_dir, "item_factors"))
 
 
 def score_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted rating of each rating row whose user and movie have vectors."""
     prepared = interactions.prepare_interactions(_t(spark, tables_dir, "ratings"))
     return factors.score_pairs(prepared, _t(spark, tables_dir, "user_factors"),
                                _t(spark, tables_dir, "item_factors"))
 
 
 def score_pairs_keep_cold(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted rating of every rating row, NaN where a vector is missing."""
     prepared = interactions.prepare_interactions(_t(spark, tables_dir, "ratings"))
     return factors.score_pairs(prepared, _t(spark, tables_dir, "user_factors"),
                                _t(spark, tables_dir, "item_factors"), keep_cold=True)
 
 
 def regression_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """MSE, RMSE, MAE and R squared of the saved model on the ratings it can score."""
     return factors.regression_metrics(score_pairs(spark, tables_dir))
 
 
 def recommend_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's ten best movies as one ranked list."""
     return recommend.recommend_top_k(_t(spark, tables_dir, "user_factors"),
                                      _t(spark, tables_dir, "item_factors"), k=10)
 
 
 def recommendations_with_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's ten recommendations with rank and title."""
     flat = recommend.recommend_flat(_t(spark, tables_dir, "user_factors"),
                                     _t(spark, tables_dir, "item_factors"), k=10, with_rank=True)
     return recommend.recommendations_with_titles(flat, _t(spark, tables_dir, "movies"))
 
 
 def recommendations_excluding_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's ten best movies among those the user has not rated."""
     return recommend.recommendations_excluding_seen(
         _t(spark, tables_dir, "user_factors"), _t(spark, tables_dir, "item_factors"),
         _t(spark, tables_dir, "ratings"), k=10)
