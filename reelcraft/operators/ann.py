@@ -120,8 +120,10 @@ def approx_top_k_by_dot(queries: DataFrame, items: DataFrame, k: int, *, query_i
     """
     spark = queries.sparkSession
     ship_package(spark)
-    q = queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("vec"))
-    it = items.select(F.col(item_id).cast("long").alias("iid"), F.col(item_vec).alias("vec"))
+    q = (queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("vec"))
+         .filter(F.col("vec").isNotNull()))
+    it = (items.select(F.col(item_id).cast("long").alias("iid"), F.col(item_vec).alias("vec"))
+          .filter(F.col("vec").isNotNull() & F.col("iid").isNotNull()))
     size = it.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
     n_items, dim = size["n"], size["dim"] or 0
     if n_items == 0 or n_items * (dim * 8 + 24) > block_bytes:
