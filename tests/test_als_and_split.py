@@ -70,3 +70,17 @@ def test_planted_low_rank_matrix_is_recovered(spark):
     y = {r.id: np.array(r.features) for r in model.itemFactors.collect()}
     err = [abs(x[u] @ y[i] - truth[u, i]) for u in x for i in y]
     assert np.mean(err) < 0.05
+
+
+def test_top_k_matches_mllib_recommendations(spark):
+    from reelcraft.operators.recommend import recommend_top_k
+    ratings, _ = _planted(spark, users=50, items=30)
+    model = fit_als(ratings)
+    ours = {r.userId: [(x.movieId, x.rating) for x in r.recommendations]
+            for r in recommend_top_k(model.userFactors, model.itemFactors, k=5).collect()}
+    theirs = {r.userId: [(x.movieId, x.rating) for x in r.recommendations]
+              for r in model.recommendForAllUsers(5).collect()}
+    assert set(ours) == set(theirs)
+    for u in theirs:
+        assert np.allclose([s for _, s in ours[u]], [s for _, s in theirs[u]], rtol=1e-5)
+        assert {i for i, _ in ours[u]} == {i for i, _ in theirs[u]}
