@@ -77,3 +77,15 @@ def test_ranking_metrics(spark):
     assert r.precision_at_k == pytest.approx((1 / 2 + 0 + 0) / 3)
     assert r.recall_at_k == pytest.approx((1 / 2 + 0 + 0) / 3)
     assert r.hit_rate == pytest.approx(1 / 3)
+
+
+def test_metrics_agree_with_regression_evaluator(spark, sf01):
+    from pyspark.ml.evaluation import RegressionEvaluator
+
+    from reelcraft.plans import batch
+    scored = batch.score_pairs(spark, sf01).filter("rating IS NOT NULL")
+    ours = factors.regression_metrics(scored).first()
+    for metric in ("mse", "rmse", "mae", "r2"):
+        theirs = RegressionEvaluator(labelCol="rating", predictionCol="prediction", metricName=metric).evaluate(
+            scored.selectExpr("CAST(rating AS DOUBLE) AS rating", "CAST(prediction AS DOUBLE) AS prediction"))
+        assert ours[metric] == pytest.approx(theirs, rel=1e-6)
