@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelcraft.operators.genome import genome_vectors
 from reelcraft.operators.topk import DEFAULT_BLOCK_BYTES, flatten_top_k, top_k_by_dot
+from reelcraft.session import materialize
 
 
 def similar_movies_by_genome(genome_scores: DataFrame, genome_tags: DataFrame, k: int = 10,
@@ -17,7 +18,9 @@ def similar_movies_by_genome(genome_scores: DataFrame, genome_tags: DataFrame, k
     movieId.  The profiles are both the queries and the items of the blocked
     top-k operator, with the movie itself excluded.
     """
-    vectors = genome_vectors(genome_scores, genome_tags, fill=0.0).select("movieId", "relevance")
+    # The profiles are read several times (size check, item block, queries),
+    # so they are built once.
+    vectors = materialize(genome_vectors(genome_scores, genome_tags, fill=0.0).select("movieId", "relevance"))
     flat = top_k_by_dot(vectors, vectors, k, query_id="movieId", item_id="movieId",
                         query_vec="relevance", item_vec="relevance", exclude_self=True,
                         normalize=True, block_bytes=block_bytes)
@@ -48,7 +51,7 @@ def approx_similar_movies(genome_scores: DataFrame, genome_tags: DataFrame, k: i
     """Like ``similar_movies_by_genome`` with cluster pruning: each movie is
     compared only with movies of the clusters that can still place in its top k."""
     from reelcraft.operators.ann import approx_top_k_by_dot
-    vectors = genome_vectors(genome_scores, genome_tags, fill=0.0).select("movieId", "relevance")
+    vectors = materialize(genome_vectors(genome_scores, genome_tags, fill=0.0).select("movieId", "relevance"))
     nested = approx_top_k_by_dot(vectors, vectors, k, query_id="movieId", item_id="movieId",
                                  query_vec="relevance", item_vec="relevance", exclude_self=True,
                                  normalize=True, probe_share=probe_share)
