@@ -98,12 +98,15 @@ def _search(batches, packed, k: int, max_probes: int, normalize: bool, exclude_s
                     if exclude_self:
                         scores = np.where(cand == idc[rows, None], -np.inf, scores)
                     best_s[rows], best_i[rows] = _merge(best_s[rows], best_i[rows], scores, cand, k)
-            items_out, scores_out = [], []
-            for r in range(n):
-                ok = np.isfinite(best_s[r])
-                o = np.lexsort((best_i[r][ok], -best_s[r][ok]))
-                items_out.append(best_i[r][ok][o])
-                scores_out.append(best_s[r][ok][o])
+            order = np.lexsort((best_i, -best_s), axis=1)
+            best_s = np.take_along_axis(best_s, order, axis=1)
+            best_i = np.take_along_axis(best_i, order, axis=1)
+            finite = np.isfinite(best_s)
+            if finite.all():
+                items_out, scores_out = list(best_i), list(best_s)
+            else:
+                items_out = [best_i[r][finite[r]] for r in range(n)]
+                scores_out = [best_s[r][finite[r]] for r in range(n)]
             yield pd.DataFrame({"qid": idc, "items": items_out, "scores": scores_out})
 
 
