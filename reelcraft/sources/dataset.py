@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -66,7 +67,7 @@ def finished_tables(spark: SparkSession, ledger_path: str) -> set[str]:
     """Tables whose load has committed, from the load ledger (empty if none)."""
     try:
         rows = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).select("table").distinct().collect()
-    except Exception:
+    except AnalysisException:
         return set()
     return {r["table"] for r in rows}
 

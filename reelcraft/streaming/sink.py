@@ -11,6 +11,7 @@ table unchanged.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,5 +48,5 @@ def read_bucketed(spark: SparkSession, table_dir: str, schema: T.StructType) ->
     full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
     try:
         return spark.read.schema(full).parquet(table_dir)
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], full)
