@@ -102,3 +102,11 @@ def test_pruned_search_is_exact_when_all_clusters_may_be_visited(spark):
     it = _rows(rng, 200, 5, ids=list(range(1000, 1200)))
     got = _as_dict(approx_top_k_by_dot(_frame(spark, q), _frame(spark, it), 10, probe_share=1.0))
     _same(got, _brute(q, it, 10))
+
+
+def test_no_items_gives_no_rows(spark):
+    q = _frame(spark, [(1, [1.0, 2.0])])
+    empty = _frame(spark, [(5, [0.0, 0.0])])
+    assert top_k_by_dot(q, empty, 3, normalize=True).count() == 0
+    nested = top_k_by_dot(q, spark.createDataFrame([], "id long, features array<float>"), 3, nested=True).collect()
+    assert [list(r["items"]) for r in nested] == [[]]
