@@ -34,3 +34,11 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     plan = _plan(batch.movie_rating_stats(spark, sf001))
     assert "PushedFilters: [IsNotNull(movieId), IsNotNull(rating)]" in plan
     assert "ReadSchema: struct<userId:bigint,movieId:bigint,rating:double>" in plan
+
+
+def test_command_line_finds_every_job():
+    from reelcraft.__main__ import find_job
+    for name in JOBS + ["train_als_model", "parse_catalog_feed", "convert_ratings_to_parquet", "sql_query"]:
+        assert callable(find_job(name))
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
