@@ -72,3 +72,21 @@ def test_merge_replaces_and_adds(spark):
                                   "batch long, line_no long, movieId int, title string, genres string")
     got = sorted(tuple(r) for r in merge_movies(movies, valid).collect())
     assert got == [(1, "Newest", ""), (2, "Keep", None), (7, "Added", None)]
+
+
+def test_upsert_in_place_is_idempotent(spark):
+    import tempfile
+
+    from reelcraft.sources.feed import upsert_movies_from_feed
+    path = tempfile.mkdtemp(prefix="movies-") + "/movies"
+    spark.createDataFrame([(1, "Old", "Drama"), (1, "Old", "Drama"), (30, "Keep", None), (30, "Keep", None)],
+                          "movieId long, title string, genres string").write.parquet(path)
+    rows = [(b, i + 1, line) for b, ls in LINES.items() for i, line in enumerate(ls)]
+    lines = spark.createDataFrame(rows, "batch long, line_no long, line string")
+    first = sorted(tuple(r) for r in upsert_movies_from_feed(path, lines).collect())
+    second = sorted(tuple(r) for r in upsert_movies_from_feed(path, lines).collect())
+    assert first == second
+    assert first.count((30, "Keep", None)) == 2
+    assert (1, "Comma, The (1999)", "Drama") in first
+    assert (2, 'Quote "q" (2000)', "") in first
+    assert sum(1 for r in first if r[0] == 1) == 1
