@@ -23,11 +23,15 @@ SELECT s.movieId, s.tagId, t.tag, s.relevance FROM genome_scores s LEFT JOIN gen
 """
 
 
+# Largest genome tag list accepted: every movie vector holds one value per tag.
+MAX_GENOME_TAGS = 100_000
+
+
 def tag_positions(genome_tags: DataFrame) -> DataFrame:
     """tagId and its 0-based position in ascending tagId order.
 
-    The tag list has a fixed, small size, so numbering it in one partition is
-    safe.
+    The tag list has a fixed, small size (checked in ``genome_vectors``), so
+    numbering it in one partition is safe.
     """
     w = Window.orderBy("tagId")
     return genome_tags.select("tagId").distinct().withColumn("pos", F.row_number().over(w) - 1)
@@ -41,6 +45,8 @@ def genome_vectors(genome_scores: DataFrame, genome_tags: DataFrame, fill=None)
     """
     positions = tag_positions(genome_tags)
     n_tags = positions.count()
+    if n_tags > MAX_GENOME_TAGS:
+        raise ValueError(f"{n_tags} genome tags exceed the vector bound {MAX_GENOME_TAGS}")
     cells = genome_scores.join(bounded_broadcast(positions), "tagId")
     per_movie = cells.groupBy("movieId").agg(F.map_from_entries(
         F.collect_list(F.struct("pos", "relevance"))).alias("cells"))
