@@ -43,10 +43,10 @@ def genome_vectors(genome_scores: DataFrame, genome_tags: DataFrame, fill=None)
     Each movie's group holds at most one row per genome tag, a fixed bound, so
     the per-movie map is small.  ``n_missing`` counts the missing cells.
     """
-    positions = tag_positions(genome_tags)
-    n_tags = positions.count()
+    n_tags = genome_tags.select("tagId").distinct().count()
     if n_tags > MAX_GENOME_TAGS:
         raise ValueError(f"{n_tags} genome tags exceed the vector bound {MAX_GENOME_TAGS}")
+    positions = tag_positions(genome_tags)
     cells = genome_scores.join(bounded_broadcast(positions), "tagId")
     per_movie = cells.groupBy("movieId").agg(F.map_from_entries(
         F.collect_list(F.struct("pos", "relevance"))).alias("cells"))
