@@ -6,10 +6,9 @@ into records, then records are split into fields.
 
 Grouping is a running count: a line starts a new record exactly when the
 number of double quotes in the earlier lines of its batch is even (a doubled
-quote adds two and keeps the parity).  Two window functions over one sort by
-(batch, line_no) give each line its record's first line; a group-by then
-joins each record's few lines.  Windows spill to disk, so a long batch never
-has to fit in memory.
+quote adds two and keeps the parity).  The running counts are two-level
+prefix sums over chunks of a batch (see ``feed_records``), so a batch of any
+size is spread over many tasks; a group-by then joins each record's lines.
 
 Splitting a record into fields is a small Arrow-batched helper: commas
 outside quoted sections separate fields, a double quote opens or closes a
@@ -63,16 +62,41 @@ def csv_fields(records: pd.Series) -> pd.Series:
     return records.map(split_csv_record)
 
 
-def feed_records(lines: DataFrame) -> DataFrame:
-    """``batch, line_no, text, is_header``: one row per CSV record of each batch."""
+# Lines per chunk of a batch in the two-level running counts.
+DEFAULT_CHUNK_LINES = 100_000
+
+
+def feed_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """``batch, line_no, text, is_header``: one row per CSV record of each batch.
+
+    The running quote count is a two-level prefix sum, so no batch is ever
+    numbered inside a single task: lines are cut into chunks of
+    ``chunk_lines`` by line number, each chunk's quote total is summed, the
+    chunk totals (a few rows per batch) are accumulated per batch, and each
+    chunk then finishes its own running count from that offset.  The first
+    line of each record is carried across chunks the same way.
+    """
     quotes = F.length("line") - F.length(F.regexp_replace("line", '"', ""))
-    ordered = Window.partitionBy("batch").orderBy("line_no")
-    before = F.coalesce(F.sum(quotes).over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    marked = lines.select("batch", "line_no", "line",
-                          F.when(before % 2 == 0, F.col("line_no")).alias("start"),
-                          F.min("line_no").over(Window.partitionBy("batch")).alias("first_line"))
-    grouped = marked.withColumn(
-        "record", F.max("start").over(ordered.rowsBetween(Window.unboundedPreceding, 0)))
+    base = lines.select("batch", "line_no", "line", quotes.alias("q"),
+                        F.floor(F.col("line_no") / F.lit(chunk_lines)).alias("chunk"))
+    by_chunk = Window.partitionBy("batch").orderBy("chunk")
+    earlier_chunks = by_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (base.groupBy("batch", "chunk")
+              .agg(F.sum("q").alias("chunk_quotes"), F.min("line_no").alias("chunk_first"))
+              .select("batch", "chunk",
+                      F.coalesce(F.sum("chunk_quotes").over(earlier_chunks), F.lit(0)).alias("quotes_before"),
+                      F.min("chunk_first").over(Window.partitionBy("batch")).alias("first_line")))
+    in_chunk = Window.partitionBy("batch", "chunk").orderBy("line_no")
+    before = F.col("quotes_before") + F.coalesce(
+        F.sum("q").over(in_chunk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    marked = base.join(chunks, ["batch", "chunk"]).select(
+        "batch", "chunk", "line_no", "line", "first_line",
+        F.when(before % 2 == 0, F.col("line_no")).alias("start"))
+    carried = (marked.groupBy("batch", "chunk").agg(F.max("start").alias("last_start"))
+               .select("batch", "chunk", F.max("last_start").over(earlier_chunks).alias("carry")))
+    grouped = marked.join(carried, ["batch", "chunk"]).withColumn(
+        "record", F.greatest(F.max("start").over(in_chunk.rowsBetween(Window.unboundedPreceding, 0)),
+                             F.col("carry")))
     records = grouped.groupBy("batch", "record").agg(
         F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("parts"),
         F.min("first_line").alias("first_line"))
@@ -82,7 +106,7 @@ def feed_records(lines: DataFrame) -> DataFrame:
         (F.col("record") == F.col("first_line")).alias("is_header"))
 
 
-def parse_catalog_feed(lines: DataFrame) -> DataFrame:
+def parse_catalog_feed(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
     """Every non-header record with its typed fields and an error reason or NULL.
 
     ``error`` is 'field_count' unless there are exactly three fields, else
@@ -90,7 +114,7 @@ def parse_catalog_feed(lines: DataFrame) -> DataFrame:
     fits INT (leading zeros allowed).
     """
     ship_package(lines.sparkSession)
-    records = feed_records(lines).filter(~F.col("is_header"))
+    records = feed_records(lines, chunk_lines).filter(~F.col("is_header"))
     fields = records.select("batch", "line_no", csv_fields("text").alias("f"))
     first = F.regexp_replace(F.col("f")[0], r"^ +| +$", "")
     id_value = F.when(first.rlike(r"^[+-]?[0-9]+$"), F.expr("try_cast(regexp_replace(f[0], '^ +| +$', '') AS INT)"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from reelcraft.sources.feed import merge_movies, parse_catalog_feed, split_csv_record
 
 
@@ -50,10 +52,11 @@ LINES = {
 }
 
 
-def test_parse_matches_whole_document_parser(spark):
+@pytest.mark.parametrize("chunk_lines", [100_000, 3, 1])
+def test_parse_matches_whole_document_parser(spark, chunk_lines):
     rows = [(b, i + 1, line) for b, ls in LINES.items() for i, line in enumerate(ls)]
     df = spark.createDataFrame(rows, "batch long, line_no long, line string")
-    got = sorted(tuple(r) for r in parse_catalog_feed(df).collect())
+    got = sorted(tuple(r) for r in parse_catalog_feed(df, chunk_lines).collect())
     want = _reference({b: [(i + 1, line) for i, line in enumerate(ls)] for b, ls in LINES.items()})
     assert got == want
 
