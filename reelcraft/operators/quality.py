@@ -74,6 +74,17 @@ FROM ratings r LEFT JOIN (SELECT DISTINCT movieId FROM movies) m ON r.movieId =
 """
 
 
+def write_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
+    """Valid rows to a clean table and invalid rows, with their reason, to a
+    quarantine table.  The checks run once: the flagged rows are checkpointed
+    and both tables are written from that."""
+    from reelcraft.session import materialize
+    done = materialize(validated)
+    (done.filter(F.col("error").isNull()).drop("error")
+     .write.mode("overwrite").parquet(clean_path))
+    done.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+
+
 def training_interactions(validated: DataFrame) -> DataFrame:
     """Clean model input: the latest valid rating per pair, typed INT, INT, FLOAT."""
     valid = validated.filter(F.col("error").isNull())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reelcraft.operators import (approx, catalog, factors, genome, interactions, pairs, quality,
                                  recommend, similarity, stats, tags)
-from reelcraft.session import materialize
+from reelcraft.session import materialize, run_folder
 from reelcraft.sources.tables import read_table
 
 ROW_CAP = 1_500_000
@@ -63,8 +63,14 @@ def dedupe_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every rating with the first rule it breaks, or NULL."""
-    return quality.validate_ratings(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
+    """Every rating with the first rule it breaks, or NULL.  Valid rows are
+    written to a clean table and the others to a quarantine table; the result
+    is both tables read back."""
+    folder = run_folder(spark, "validated-ratings")
+    flagged = quality.validate_ratings(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
+    quality.write_validated(flagged, f"{folder}/clean", f"{folder}/quarantine")
+    clean = spark.read.parquet(f"{folder}/clean").withColumn("error", F.lit(None).cast("string"))
+    return clean.unionByName(spark.read.parquet(f"{folder}/quarantine"))
 
 
 def training_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
