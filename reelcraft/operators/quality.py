@@ -74,15 +74,23 @@ FROM ratings r LEFT JOIN (SELECT DISTINCT movieId FROM movies) m ON r.movieId =
 """
 
 
-def write_validated(validated: DataFrame, clean_path: str, quarantine_path: str) -> None:
+def write_validated(validated: DataFrame, folder: str) -> tuple[str, str]:
     """Valid rows to a clean table and invalid rows, with their reason, to a
-    quarantine table.  The checks run once: the flagged rows are checkpointed
-    and both tables are written from that."""
-    from reelcraft.session import materialize
-    done = materialize(validated)
-    (done.filter(F.col("error").isNull()).drop("error")
-     .write.mode("overwrite").parquet(clean_path))
-    done.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    quarantine table, in one pass: the rows are written once, partitioned by
+    outcome, so the checks run once and nothing is cached.  Returns the paths
+    of the two tables (``<folder>/outcome=clean`` and
+    ``<folder>/outcome=quarantine``)."""
+    outcome = F.when(F.col("error").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    validated.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    return f"{folder}/outcome=clean", f"{folder}/outcome=quarantine"
+
+
+def read_validated(spark, folder: str, schema) -> DataFrame:
+    """Both tables written by ``write_validated`` as one DataFrame (``schema``
+    is the validated rows' schema); an outcome with no rows is simply absent."""
+    from pyspark.sql import types as T
+    full = T.StructType(schema.fields + [T.StructField("outcome", T.StringType())])
+    return spark.read.schema(full).parquet(folder).drop("outcome")
 
 
 def training_interactions(validated: DataFrame) -> DataFrame:

@@ -66,11 +66,10 @@ def validate_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every rating with the first rule it breaks, or NULL.  Valid rows are
     written to a clean table and the others to a quarantine table; the result
     is both tables read back."""
-    folder = run_folder(spark, "validated-ratings")
     flagged = quality.validate_ratings(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
-    quality.write_validated(flagged, f"{folder}/clean", f"{folder}/quarantine")
-    clean = spark.read.parquet(f"{folder}/clean").withColumn("error", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(f"{folder}/quarantine"))
+    folder = run_folder(spark, "validated-ratings")
+    quality.write_validated(flagged, folder)
+    return quality.read_validated(spark, folder, flagged.schema)
 
 
 def training_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,8 +13,5 @@ def parse_catalog_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse every delivery; write valid rows and the quarantine; return both."""
     folder = run_folder(spark, "catalog-feed")
     parsed = feed.parse_catalog_feed(read_table(spark, tables_dir, "catalog_lines"))
-    feed.write_feed(parsed, f"{folder}/valid", f"{folder}/quarantine")
-    valid = spark.read.parquet(f"{folder}/valid")
-    quarantine = spark.read.parquet(f"{folder}/quarantine")
-    return valid.selectExpr("batch", "line_no", "movieId", "title", "genres",
-                            "CAST(NULL AS STRING) AS error").unionByName(quarantine)
+    feed.write_feed(parsed, folder)
+    return feed.read_feed(spark, folder)

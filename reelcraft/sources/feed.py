@@ -62,6 +62,16 @@ def csv_fields(records: pd.Series) -> pd.Series:
     return records.map(split_csv_record)
 
 
+FEED_SCHEMA = T.StructType([
+    T.StructField("batch", T.LongType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("movieId", T.IntegerType()),
+    T.StructField("title", T.StringType()),
+    T.StructField("genres", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("outcome", T.StringType()),
+])
+
 # Lines per chunk of a batch in the two-level running counts.
 DEFAULT_CHUNK_LINES = 100_000
 
@@ -128,16 +138,18 @@ def parse_catalog_feed(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES)
         error.alias("error"))
 
 
-def write_feed(parsed: DataFrame, valid_path: str, quarantine_path: str) -> None:
-    """Valid records as typed movie rows; invalid ones with their reason.
+def write_feed(parsed: DataFrame, folder: str) -> tuple[str, str]:
+    """Valid records as typed rows and invalid ones with their reason, in one
+    pass partitioned by outcome; returns the paths of the valid table and of
+    the quarantine (``<folder>/outcome=valid``, ``<folder>/outcome=quarantine``)."""
+    outcome = F.when(F.col("error").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    parsed.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    return f"{folder}/outcome=valid", f"{folder}/outcome=quarantine"
 
-    The parse runs once; its result is checkpointed and both outputs are
-    written from it.
-    """
-    done = materialize(parsed)
-    (done.filter(F.col("error").isNull()).select("batch", "line_no", "movieId", "title", "genres")
-     .write.mode("overwrite").parquet(valid_path))
-    done.filter(F.col("error").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+
+def read_feed(spark, folder: str) -> DataFrame:
+    """Both tables written by ``write_feed`` as one DataFrame."""
+    return spark.read.schema(FEED_SCHEMA).parquet(folder).drop("outcome")
 
 
 def newest_feed_records(valid: DataFrame) -> DataFrame:
