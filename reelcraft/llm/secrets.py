@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,7 @@ KINDS = ("assign", "access", "hex", "network")  # order of findings that start t
 FINDING = "array<struct<kind:string,start:int,end:int>>"
 FINDING_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 BEFORE, WIDTH = 24, 72  # characters of context before a candidate, and of the whole window
+UPPER = str.maketrans(ascii_lowercase, ascii_uppercase)  # keeps the length, unlike upper()
 REACH = 5               # characters under one filter
 
 
@@ -100,9 +102,9 @@ def vary(windows: list[str], labels: list[int], seed: int, made_up: int = 300) -
     texts, out = [*windows], [*labels]
     contexts = [w[:BEFORE] for w in windows] or ["and then the word was "]
     for w in [w for w, y in zip(windows, labels, strict=True) if y][:made_up]:
-        texts += [w[:BEFORE] + w[BEFORE:].upper(), contexts[chance.integers(len(contexts))] + w[BEFORE:]]
+        texts += [w[:BEFORE] + w[BEFORE:].translate(UPPER), contexts[chance.integers(len(contexts))] + w[BEFORE:]]
         out += [1, 1]
-    upper = [w.upper() for w, y in zip(windows, labels, strict=True) if not y][:made_up]
+    upper = [w.translate(UPPER) for w, y in zip(windows, labels, strict=True) if not y][:made_up]
     texts, out = texts + upper, out + [0] * len(upper)
     for _ in range(made_up):
         context = contexts[chance.integers(len(contexts))]
