@@ -29,7 +29,8 @@ def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iter
 
 
 def annotate(docs: DataFrame, make: Callable[[], Callable[[pa.Array], list]], fields: str,
-             keep: list[str] | None = None, text: str = "text") -> DataFrame:
+             keep: list[str] | None = None, text: str = "text",
+             piece_bytes: int = PIECE_BYTES) -> DataFrame:
     """``docs`` with the columns named in ``fields`` (a DDL list) computed from ``text``.
 
     ``make`` is called once per task and returns a function from an Arrow
@@ -52,7 +53,7 @@ def annotate(docs: DataFrame, make: Callable[[], Callable[[pa.Array], list]], fi
     def run(batches):
         score = make()
         for batch in batches:
-            for piece in pieces(batch, read):
+            for piece in pieces(batch, read, piece_bytes):
                 columns = [piece.column(c) for c in kept]
                 yield pa.RecordBatch.from_arrays(columns + [pa.array(a) if not isinstance(a, pa.Array) else a
                                                             for a in score(piece.column(read))], names)

@@ -26,7 +26,7 @@ from .annotate import annotate
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.iinfo(np.int64).max
-MEMO = 800_000     # stretches remembered by a task before it starts afresh
+MEMO = 400_000     # stretches remembered by a task before it starts afresh
 STRETCH = 64       # longer stretches are cut into their pre-tokens
 TREE_CELLS = 1 << 18  # cells of the trees updated together
 
@@ -222,7 +222,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, keep: list[str] | Non
     to the tasks; its size is fixed.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer_path))
-    return annotate(docs, partial(_encoding, shared), "token_ids array<int>", keep, text)
+    return annotate(docs, partial(_encoding, shared), "token_ids array<int>", keep, text, piece_bytes=2 << 20)
 
 
 def _encoding(shared):

@@ -52,5 +52,5 @@ def count_section_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     add up to the document's; null and empty texts have no section.
     """
     shared = docs.sparkSession.sparkContext.broadcast(Vocabulary.read(tokenizer_path))
-    found = annotate(docs, partial(_counter, shared), f"sections {SECTION}", keep=["doc_id"])
+    found = annotate(docs, partial(_counter, shared), f"sections {SECTION}", keep=["doc_id"], piece_bytes=2 << 20)
     return found.select("doc_id", F.posexplode("sections").alias("section", "s")).select("doc_id", "section", "s.*")
