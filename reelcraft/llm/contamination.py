@@ -129,8 +129,8 @@ def find_contamination(docs: DataFrame, items: DataFrame, containment: float = 0
                  keep=["doc_id", "text"]).where("size(entries) > 0"))
     pairs = suspects.select("doc_id", F.explode(F.array_distinct("entries")).alias("entry")).join(entries, "entry")
     words = F.split(F.trim(_normal("text")), " ")
-    shingles = items.select("item_id", F.array_distinct(F.transform(
-        F.sequence(F.lit(1), F.size(words) - (WORDS - 1)),
+    shingles = items.where(F.size(words) >= WORDS).select("item_id", F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - (WORDS - 1))),
         lambda i: F.concat(F.lit(" "), F.array_join(F.slice(words, i, WORDS), " "), F.lit(" ")))).alias("shingles"))
     found = (pairs.select("doc_id", "item_id").distinct()
              .join(shingles, "item_id").join(suspects.select("doc_id", _normal("text").alias("body")), "doc_id")

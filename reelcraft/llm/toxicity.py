@@ -126,6 +126,13 @@ def _top(score: np.ndarray, text: np.ndarray, index: np.ndarray, n: int) -> tupl
     return index[order[rank < n]], text[order[rank < n]]
 
 
+def altered(words: list[str], chance: np.random.Generator) -> pa.Array:
+    """Each word with a letter or hyphen put in at a random place, as writers do to get past filters."""
+    places = chance.integers(1, np.maximum(2, [len(w) for w in words]))
+    letters = chance.choice([*"abcdefghijklmnopqrstuvwxyz-----"], len(words))
+    return pa.array([w[:p] + c + w[p:] for w, p, c in zip(words, places, letters, strict=True)], pa.string())
+
+
 def train(texts: list[str], toxic: list[int], landmarks: int = 96, rounds: int = 4, seed: int = 3) -> Machine:
     """Fit on labelled sentences or longer texts; ``toxic`` is 1 where a text holds an insult somewhere.
 
@@ -173,17 +180,19 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 96, rounds: int =
                 gram[owner] = machine.kernel(found, weights)
             values, vectors = np.linalg.eigh((gram + gram.T) / 2)
             whiten = vectors / np.sqrt(np.maximum(values, 1e-3)) @ vectors.T
-        used = np.concatenate([bad, good])
+        variants = altered(words.take(pa.array(bad)).to_pylist(), chance)
+        used = pa.concat_arrays([words.take(pa.array(np.concatenate([bad, good]))), variants])
         features = np.zeros((len(used), len(gram)))
-        for found, weights, owner in by_length(words.take(pa.array(used))):
+        for found, weights, owner in by_length(used):
             features[owner] = np.maximum(features[owner], machine.kernel(found, weights))
-        sign = np.repeat([1.0, -1.0], [len(bad), len(good)])
-        weight = np.where(sign > 0, 0.5 / len(bad), 0.5 / len(good)) * len(used)
+        sign = np.repeat([1.0, -1.0, 1.0], [len(bad), len(good), len(bad)])
+        weight = np.where(sign > 0, 0.25 / len(bad), 0.5 / len(good)) * len(used)
         fitted = _fit(np.c_[features @ whiten, np.ones(len(used))], sign, weight, ridge=1.0)
         machine.support, machine.bias = whiten @ fitted[:-1], float(fitted[-1])
         score = machine.margins(words)
     _, index, offsets = words_of(pa.array(texts, pa.string()))
-    worst = np.c_[two_worst(score, index, offsets, machine.bias), np.ones(len(texts))]
+    worst = two_worst(score, index, offsets, machine.bias)
+    worst = np.c_[worst, np.ones(len(worst))]
     for _ in range(25):  # logistic calibration over the texts
         machine.document += np.linalg.solve(
             (worst * (p := machine.score(worst[:, :2]))[:, None] * (1 - p)[:, None]).T @ worst + 0.05 * np.eye(3),
