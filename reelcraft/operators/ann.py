@@ -81,13 +81,14 @@ def _search(batches, packed, k: int, max_probes: int, normalize: bool, exclude_s
             qc, idc = q[c0:c0 + chunk], qids[c0:c0 + chunk]
             n = len(idc)
             bounds = qc @ maxima.T
-            order = np.argsort(-bounds, axis=1)[:, :probes]
+            order = np.argsort(-bounds, axis=1)
             best_s = np.full((n, k), -np.inf)
             best_i = np.full((n, k), -1, dtype=np.int64)
-            for step in range(probes):
+            for step in range(n_clusters):
                 cl = order[:, step]
                 kth = best_s.min(axis=1)
-                active = np.flatnonzero(bounds[np.arange(n), cl] > kth)
+                # Past the budget only queries that still lack items go on.
+                active = np.flatnonzero((bounds[np.arange(n), cl] > kth) & ((step < probes) | np.isneginf(kth)))
                 if active.size == 0:
                     break
                 for c in np.unique(cl[active]):
@@ -117,8 +118,8 @@ def approx_top_k_by_dot(queries: DataFrame, items: DataFrame, k: int, *, query_i
                         seed: int = 42) -> DataFrame:
     """Cluster-pruned top-k with the nested layout of ``topk.top_k_by_dot``.
 
-    ``probe_share`` is the share of clusters a query may visit; the budget is
-    raised where needed so that it covers about 4k items.
+    ``probe_share`` is the share of clusters a query may visit once it holds k
+    items; a query that lacks items goes on until it has k or has seen all.
     Vectors must be non-negative for the pruning bound to hold.
     """
     spark = queries.sparkSession

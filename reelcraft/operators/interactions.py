@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelcraft.session import run_folder
+
 PREPARE_INTERACTIONS_SQL = """
 SELECT CAST(userId AS INTEGER) AS userId, CAST(movieId AS INTEGER) AS movieId,
        CAST(rating AS FLOAT) AS rating
@@ -85,32 +87,33 @@ FROM ratings
 """
 
 
-def row_cap(df: DataFrame, n: int) -> DataFrame:
-    """At most ``n`` rows of ``df``, in no defined order, without a global shuffle.
+def cap_stored_rows(stored: DataFrame, n: int) -> DataFrame:
+    """Exactly ``n`` rows of a table read from Parquet files (all if it has fewer), without a shuffle.
 
-    ``df.limit(n)`` funnels up to n rows from every partition into one task.
-    Instead, one cheap pass counts rows per input partition; the cap is then a
-    filter that keeps whole leading partitions plus a prefix of the partition
-    where the count reaches n.  The result keeps the input's partitioning.
-    Only one number per partition reaches the driver.
+    ``stored`` must come unfiltered from ``spark.read.parquet``.  One pass
+    counts the rows of each file; the cap then keeps whole files and the first
+    rows of one file by their stored position, which does not depend on how
+    the files are split into tasks.  One number per file reaches the driver.
     """
-    if n <= 0:
-        return df.limit(0)
-    counts = (df.select(F.spark_partition_id().alias("pid"))
-              .groupBy("pid").count().orderBy("pid").collect())
-    cut_pid, cut_rows, remaining = None, 0, n
+    path, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    counts = stored.groupBy(path.alias("path")).count().orderBy("path").collect()
+    whole, left = [], max(n, 0)
     for row in counts:
-        if row["count"] >= remaining:
-            cut_pid, cut_rows = row["pid"], remaining
-            break
-        remaining -= row["count"]
-    if cut_pid is None:
-        return df
-    row_id = F.monotonically_increasing_id()
-    pid = F.shiftright(row_id, 33)
-    index_in_partition = row_id.bitwiseAND(F.lit((1 << 33) - 1))
-    keep = (pid < cut_pid) | ((pid == cut_pid) & (index_in_partition < cut_rows))
-    return df.filter(keep)
+        if row["count"] > left:
+            return stored.filter(path.isin(whole) | ((path == row["path"]) & (place < left)))
+        whole.append(row["path"])
+        left -= row["count"]
+    return stored
+
+
+def row_cap(df: DataFrame, n: int) -> DataFrame:
+    """Exactly ``n`` rows of any ``df`` (all if it has fewer), in no defined order.
+
+    The rows are stored in the shared folder first, since a computed result
+    may be partitioned differently each time it is used."""
+    folder = run_folder(df.sparkSession, "row-cap")
+    df.write.parquet(folder)
+    return cap_stored_rows(df.sparkSession.read.schema(df.schema).parquet(folder), n)
 
 
 def known_interactions(prepared: DataFrame, user_factors: DataFrame, item_factors: DataFrame,

@@ -39,7 +39,7 @@ def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_cap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most 1,500,000 ratings rows, to bound a training run."""
-    return interactions.row_cap(_t(spark, tables_dir, "ratings"), ROW_CAP)
+    return interactions.cap_stored_rows(_t(spark, tables_dir, "ratings"), ROW_CAP)
 
 
 def known_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,14 +306,10 @@ def approx_similar_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- steps of the original training and serving scripts --------------------
 
 def rename_factor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Prepared ratings joined to the factor ids renamed ``userId_model`` and
-    ``movieId_model`` (inner joins, so only rows the model knows remain)."""
-    prepared = interactions.prepare_interactions(_t(spark, tables_dir, "ratings"))
-    users = _t(spark, tables_dir, "user_factors").select(F.col("id").cast("int").alias("userId_model"))
-    items = _t(spark, tables_dir, "item_factors").select(F.col("id").cast("int").alias("movieId_model"))
-    return (prepared.join(users, prepared["userId"] == users["userId_model"])
-            .join(items, prepared["movieId"] == items["movieId_model"])
-            .select("userId", "movieId", "rating", "userId_model", "movieId_model"))
+    """Ratings that the saved model can score, with the ids under which it holds their user and movie."""
+    known = interactions.known_interactions(interactions.prepare_interactions(_t(spark, tables_dir, "ratings")),
+                                            _t(spark, tables_dir, "user_factors"), _t(spark, tables_dir, "item_factors"))
+    return known.select("*", F.col("userId").alias("userId_model"), F.col("movieId").alias("movieId_model"))
 
 
 def join_known_users(spark: SparkSession, tables_dir: str) -> DataFrame:
