@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelcraft.session import ship_package
 
 PIECE_BYTES = 8 << 20
+WORD_PIECE_BYTES = 24 << 20  # for functions that do their work once per distinct word of a piece
 
 
 def pieces(batch: pa.RecordBatch, column: str, limit: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .annotate import annotate, sums_by_text, words_of
+from .annotate import WORD_PIECE_BYTES, annotate, sums_by_text, words_of
 from .sampling import fold, sample_by_key
 
 UNDETERMINED = "und"
@@ -168,7 +168,7 @@ def identify_language(docs: DataFrame, net: ByteNetwork, keep: list[str] | None
     """``docs`` with ``lang_pred`` and its ``score`` from 0 to 1.
 
     A null text or one without a letter is ``und`` with score 0."""
-    return annotate(docs, partial(_predictor, net), "lang_pred string, score double", keep, text)
+    return annotate(docs, partial(_predictor, net), "lang_pred string, score double", keep, text, WORD_PIECE_BYTES)
 
 
 def train_on(docs: DataFrame, rows: int = 1500) -> ByteNetwork:

@@ -18,19 +18,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .annotate import annotate, words_of
+from .annotate import WORD_PIECE_BYTES, annotate, words_of
 from .language import word_bytes
 from .sampling import fold, sample_by_key
 
 OPENING = 31                                                    # stands before the first character
 STEPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]        # places of the second and third character
 WEIGHTS = np.array([0.6 ** (last - 2) for _, last in STEPS], np.float32)
-CODES = np.array([b - 96 if 97 <= b <= 122 else 27 + b % 4 if b > 127 else 0 for b in range(256)])  # 0: a gap
+CODES = np.array([b - 96 if 97 <= b <= 122 else 27 + b % 4 if b > 127 else 0 for b in range(256)], np.int32)  # 0: a gap
 
 
 def subsequences(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes of the subsequences in words of one length (one per row), 0 where there is none, and their weights."""
-    padded = np.zeros((len(words), words.shape[1] + 5), np.int64)
+    padded = np.zeros((len(words), words.shape[1] + 5), np.int32)
     padded[:, 0] = OPENING
     padded[:, 1:-4] = CODES[words]
     n = words.shape[1]
@@ -41,7 +41,7 @@ def subsequences(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found, axis=1), np.repeat(WEIGHTS, n)
 
 
-def by_length(words: pa.Array, rows: int = 16384):
+def by_length(words: pa.Array, rows: int = 2048):
     """Pieces of the words in blocks of one length: their subsequences, weights and word numbers."""
     codes, first, size, owner = word_bytes(words)
     for n in np.unique(size):
@@ -76,18 +76,19 @@ class Machine:
     def kernel(self, found: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """Squared normalised kernel of each word with each landmark."""
         values = np.zeros((len(found), self.shared.shape[1]), np.float32)
-        at = self.row[found]
-        word, place = np.nonzero(at)
-        if len(word):
-            starts = np.flatnonzero(np.diff(word, prepend=-1))
-            values[word[starts]] = np.add.reduceat(self.shared[at[word, place]] * weights[place, None], starts, axis=0)
-        return values ** 2 / np.maximum(1e-6, (found > 0) @ weights ** 2)[:, None]
+        part = np.empty_like(values)
+        at = self.row[found.T]
+        for weight in np.unique(weights):
+            weighted = self.shared * weight
+            for rows in at[weights == weight]:
+                values += np.take(weighted, rows, axis=0, out=part, mode="clip")
+        return values ** 2 / np.maximum(np.float32(1e-6), (found > 0).astype(np.float32) @ weights ** 2)[:, None]
 
     def margins(self, words: pa.Array) -> np.ndarray:
         """Signed distance of each word from the boundary, its worst piece's if it is long."""
-        margin = np.full(len(words), self.bias)
+        margin, support = np.full(len(words), self.bias), self.support.astype(np.float32)
         for found, weights, owner in by_length(words):
-            np.maximum.at(margin, owner, self.kernel(found, weights) @ self.support + self.bias)
+            np.maximum.at(margin, owner, self.kernel(found, weights) @ support + self.bias)
         return margin
 
     def score(self, worst: np.ndarray) -> np.ndarray:
@@ -133,7 +134,7 @@ def altered(words: list[str], chance: np.random.Generator) -> pa.Array:
     return pa.array([w[:p] + c + w[p:] for w, p, c in zip(words, places, letters, strict=True)], pa.string())
 
 
-def train(texts: list[str], toxic: list[int], landmarks: int = 96, rounds: int = 4, seed: int = 3) -> Machine:
+def train(texts: list[str], toxic: list[int], landmarks: int = 72, rounds: int = 4, seed: int = 3) -> Machine:
     """Fit on labelled sentences or longer texts; ``toxic`` is 1 where a text holds an insult somewhere.
 
     Without both labels the machine calls every text clean."""
@@ -157,7 +158,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 96, rounds: int =
     telling[0] = 0
     score = np.full(len(words), -9.0)
     for found, weights, owner in by_length(words):
-        np.maximum.at(score, owner, (telling[found] * weights).sum(axis=1) / (6 + (found > 0) @ weights))
+        np.maximum.at(score, owner, (telling[found] * weights).sum(axis=1) / (6 + (found > 0).astype(np.float32) @ weights))
     # Words in so many toxic texts, and in no clean one, that chance can't explain it stay examples throughout.
     enough = np.log(0.1 / len(words)) / np.log((label == 1).mean())
     toxic_texts, clean_texts = (np.bincount(index[label[text] == k], minlength=len(words)) for k in (1, 0))
@@ -213,7 +214,7 @@ def score_toxicity(docs: DataFrame, machine: Machine, keep: list[str] | None = N
     """``docs`` with ``score`` (0 to 1) and ``predicted`` (1 from 0.5 on) for each whole text.
 
     A null or empty text gets the score of a text without a telling word."""
-    return annotate(docs, partial(_scorer, machine), "score double, predicted int", keep, text)
+    return annotate(docs, partial(_scorer, machine), "score double, predicted int", keep, text, WORD_PIECE_BYTES)
 
 
 def train_on(docs: DataFrame, labels: DataFrame, rows: int = 800) -> Machine:
