@@ -246,7 +246,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def run(batches):
         token = np.array(shared.value, dtype=object)
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
             ids = batch.column("token_ids")
             flat, ends = np.asarray(ids.values), np.asarray(ids.offsets)
             texts = [b"".join(token[flat[a:b]].tolist()).decode("utf-8", "replace")
