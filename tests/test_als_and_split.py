@@ -84,3 +84,16 @@ def test_top_k_matches_mllib_recommendations(spark):
     for u in theirs:
         assert np.allclose([s for _, s in ours[u]], [s for _, s in theirs[u]], rtol=1e-5)
         assert {i for i, _ in ours[u]} == {i for i, _ in theirs[u]}
+
+
+def test_row_cap_is_exact_after_a_shuffle(spark):
+    shuffled = spark.range(30_000).selectExpr("id % 977 AS k").repartition(40, "k")
+    assert row_cap(shuffled, 10_000).count() == 10_000
+
+
+def test_approximate_search_fills_every_list(spark):
+    from reelcraft.operators.ann import approx_top_k_by_dot
+    items = spark.createDataFrame([(i, [1000.0 if i < 3 else 0.01 * (i % 7 + 1), 1.0]) for i in range(100)],
+                                  "id long, features array<double>")
+    users = spark.createDataFrame([(i, [1.0, 0.1 * i]) for i in range(20)], "id long, features array<double>")
+    assert {len(r["items"]) for r in approx_top_k_by_dot(users, items, 10).collect()} == {10}
