@@ -6,14 +6,11 @@ non-negative - true for non-negative factor models and for relevance
 profiles - the dot product of a query with that maximum bounds the score of
 every item in the cluster from above.
 
-Each query visits clusters in decreasing order of that bound and scores only
-their items, stopping as soon as no unvisited cluster can beat its current
-k-th best score (the result is then exact) or when ``max_probes`` clusters
-were visited (the result may miss a few items).  Returned scores are always
-exact dot products.
-
-The clustered item table is broadcast after a size check; beyond the bound,
-the exact blocked operator of ``operators.topk`` is used instead.
+Each query is scored only against the clusters with the highest bounds, and
+among those only where the bound beats its current k-th best score.  Returned
+scores are always exact dot products.  The items stay on the executors (see
+``operators.topk``); only one vector and one size per cluster are shared, and
+the number of clusters grows with the square root of the items.
 """
 
 from __future__ import annotations
@@ -21,18 +18,18 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcraft.operators.topk import CHUNK_ENTRIES, DEFAULT_BLOCK_BYTES, RESULT_SCHEMA, top_k_by_dot
-from reelcraft.session import ship_package
+from reelcraft.operators.topk import item_rows, query_rows, search_groups
+from reelcraft.session import materialize
 
 
 def cluster_items(items: DataFrame, n_clusters: int, normalize: bool, seed: int = 42) -> DataFrame:
-    """``iid, vec, cluster`` with k-means clusters of the (normalised) vectors."""
+    """``iid, vec, v, cluster`` with k-means clusters of the (normalised) vectors; ``v`` is the vector in MLlib's type."""
     vec = F.col("vec")
     if normalize:
         norm = F.sqrt(F.aggregate(vec, F.lit(0.0), lambda acc, x: acc + x * x))
@@ -40,105 +37,43 @@ def cluster_items(items: DataFrame, n_clusters: int, normalize: bool, seed: int
     data = items.withColumn("v", array_to_vector(F.col("vec").cast("array<double>")))
     model = KMeans(k=n_clusters, seed=seed, featuresCol="v", predictionCol="cluster", maxIter=10,
                    initSteps=2).fit(data)
-    return model.transform(data).select("iid", "vec", "cluster")
-
-
-def _pack(pdf: pd.DataFrame):
-    """Items sorted by (cluster, id) with cluster offsets and per-cluster maxima."""
-    pdf = pdf.sort_values(["cluster", "iid"], kind="stable")
-    ids = pdf["iid"].to_numpy(dtype=np.int64)
-    vecs = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["vec"]])
-    clusters = pdf["cluster"].to_numpy()
-    labels, starts = np.unique(clusters, return_index=True)
-    ends = np.append(starts[1:], len(ids))
-    maxima = np.stack([vecs[s:e].max(axis=0) for s, e in zip(starts, ends)])
-    return ids, vecs, starts, ends, maxima
-
+    return model.transform(data).select("iid", "vec", "v", "cluster")
 
-def _merge(best_s, best_i, new_s, new_i, k):
-    s = np.concatenate([best_s, new_s], axis=1)
-    i = np.concatenate([best_i, new_i], axis=1)
-    kk = min(k, s.shape[1])
-    part = np.argpartition(-s, kk - 1, axis=1)[:, :kk]
-    return np.take_along_axis(s, part, axis=1), np.take_along_axis(i, part, axis=1)
 
+def cluster_bounds(vecs: np.ndarray, maxima: np.ndarray, sizes: np.ndarray, share: float, enough: int) -> np.ndarray:
+    """Upper bound of every query's scores in every cluster, -inf for clusters it does not visit.
 
-def _search(batches, packed, k: int, max_probes: int, normalize: bool, exclude_self: bool):
-    ids, vecs, starts, ends, maxima = packed.value
-    n_clusters = len(starts)
-    probes = min(max_probes, n_clusters)
-    chunk = max(1, CHUNK_ENTRIES // max(len(ids), 1))
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        qids = pdf["qid"].to_numpy(dtype=np.int64)
-        q = np.stack([np.asarray(v, dtype=np.float64) for v in pdf["vec"]])
-        if normalize:
-            norms = np.linalg.norm(q, axis=1)
-            keep = norms > 0
-            q, qids = q[keep] / norms[keep, None], qids[keep]
-        for c0 in range(0, len(qids), chunk):
-            qc, idc = q[c0:c0 + chunk], qids[c0:c0 + chunk]
-            n = len(idc)
-            bounds = qc @ maxima.T
-            order = np.argsort(-bounds, axis=1)
-            best_s = np.full((n, k), -np.inf)
-            best_i = np.full((n, k), -1, dtype=np.int64)
-            for step in range(n_clusters):
-                cl = order[:, step]
-                kth = best_s.min(axis=1)
-                # Past the budget only queries that still lack items go on.
-                active = np.flatnonzero((bounds[np.arange(n), cl] > kth) & ((step < probes) | np.isneginf(kth)))
-                if active.size == 0:
-                    break
-                for c in np.unique(cl[active]):
-                    rows = active[cl[active] == c]
-                    s, e = starts[c], ends[c]
-                    scores = qc[rows] @ vecs[s:e].T
-                    cand = np.broadcast_to(ids[s:e], scores.shape)
-                    if exclude_self:
-                        scores = np.where(cand == idc[rows, None], -np.inf, scores)
-                    best_s[rows], best_i[rows] = _merge(best_s[rows], best_i[rows], scores, cand, k)
-            order = np.lexsort((best_i, -best_s), axis=1)
-            best_s = np.take_along_axis(best_s, order, axis=1)
-            best_i = np.take_along_axis(best_i, order, axis=1)
-            finite = np.isfinite(best_s)
-            if finite.all():
-                items_out, scores_out = list(best_i), list(best_s)
-            else:
-                items_out = [best_i[r][finite[r]] for r in range(n)]
-                scores_out = [best_s[r][finite[r]] for r in range(n)]
-            yield pd.DataFrame({"qid": idc, "items": items_out, "scores": scores_out})
+    A query visits ``share`` of the clusters, by falling bound, and more until they hold ``enough`` items."""
+    bounds = vecs @ maxima.T
+    order = np.argsort(-bounds, axis=1, kind="stable")
+    before = np.cumsum(sizes[order], axis=1) - sizes[order]
+    left_out = (np.arange(len(sizes)) >= share * len(sizes)) & (before >= enough)
+    np.put_along_axis(bounds, order, np.where(left_out, -np.inf, np.take_along_axis(bounds, order, 1)), 1)
+    return bounds
 
 
 def approx_top_k_by_dot(queries: DataFrame, items: DataFrame, k: int, *, query_id: str = "id",
                         item_id: str = "id", query_vec: str = "features", item_vec: str = "features",
                         exclude_self: bool = False, normalize: bool = False, n_clusters: int | None = None,
-                        probe_share: float = 0.5, block_bytes: int = DEFAULT_BLOCK_BYTES,
-                        seed: int = 42) -> DataFrame:
+                        probe_share: float = 0.5, seed: int = 42) -> DataFrame:
     """Cluster-pruned top-k with the nested layout of ``topk.top_k_by_dot``.
 
-    ``probe_share`` is the share of clusters a query may visit once it holds k
-    items; a query that lacks items goes on until it has k or has seen all.
-    Vectors must be non-negative for the pruning bound to hold.
+    ``probe_share`` is the share of clusters a query may visit; it visits more
+    where those hold fewer than 4k items, so every query gets k items if there
+    are k.  Vectors must be non-negative for the pruning bound to hold.
     """
-    spark = queries.sparkSession
-    ship_package(spark)
-    q = (queries.select(F.col(query_id).cast("long").alias("qid"), F.col(query_vec).alias("vec"))
-         .filter(F.col("vec").isNotNull()))
-    it = (items.select(F.col(item_id).cast("long").alias("iid"), F.col(item_vec).alias("vec"))
-          .filter(F.col("vec").isNotNull() & F.col("iid").isNotNull()))
-    size = it.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vec")).alias("dim")).first()
-    n_items, dim = size["n"], size["dim"] or 0
-    if n_items == 0 or n_items * (dim * 8 + 24) > block_bytes:
-        return top_k_by_dot(queries, items, k, query_id=query_id, item_id=item_id, query_vec=query_vec,
-                            item_vec=item_vec, exclude_self=exclude_self, normalize=normalize,
-                            nested=True, block_bytes=block_bytes)
-    n_clusters = n_clusters or max(1, int(math.sqrt(n_items)))
-    clustered = cluster_items(it, min(n_clusters, n_items), normalize, seed).toPandas()
-    packed = spark.sparkContext.broadcast(_pack(clustered))
-    n_used = clustered["cluster"].nunique()
-    # Visit at least enough clusters to expect 4k candidates, whatever the share.
-    enough_for_k = math.ceil(4 * k * n_used / max(len(clustered), 1))
-    max_probes = max(1, math.ceil(probe_share * n_used), enough_for_k)
-    return q.mapInPandas(lambda b: _search(b, packed, k, max_probes, normalize, exclude_self), RESULT_SCHEMA)
+    asked, offered = query_rows(queries, query_id, query_vec), item_rows(items, item_id, item_vec)
+    n_items = offered.count()
+    found = dict(normalize=normalize, exclude_self=exclude_self, nested=True)
+    if n_items == 0:
+        return search_groups(asked, offered.withColumn("cluster", F.lit(0)), k, **found)
+    clustered = materialize(cluster_items(offered, n_clusters or math.ceil(math.sqrt(n_items)), normalize, seed))
+    summary = (clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), Summarizer.max(F.col("v")).alias("top"))
+               .orderBy("cluster").collect())  # one row per cluster
+    n = summary[-1]["cluster"] + 1 if summary else 0
+    sizes, maxima = np.zeros(n, dtype=np.int64), np.zeros((n, len(summary[0]["top"]) if summary else 0))
+    for row in summary:
+        sizes[row["cluster"]], maxima[row["cluster"]] = row["n"], row["top"].toArray()
+    shared = queries.sparkSession.sparkContext.broadcast((maxima, sizes))
+    return search_groups(asked, clustered, k, n_clusters=n,
+                         bound=lambda vecs: cluster_bounds(vecs, *shared.value, probe_share, 4 * k + 1), **found)

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelcraft.operators.genome import genome_vectors
-from reelcraft.operators.topk import DEFAULT_BLOCK_BYTES, flatten_top_k, top_k_by_dot
+from reelcraft.operators.topk import flatten_top_k, top_k_by_dot
 from reelcraft.session import materialize
 
 
-def similar_movies_by_genome(genome_scores: DataFrame, genome_tags: DataFrame, k: int = 10,
-                             block_bytes: int = DEFAULT_BLOCK_BYTES) -> DataFrame:
+def similar_movies_by_genome(genome_scores: DataFrame, genome_tags: DataFrame, k: int = 10) -> DataFrame:
     """Each genome movie's k most similar movies (missing cells count as 0).
 
     Movies with a zero profile take part in no pair.  Ties go to the smaller
@@ -23,7 +22,7 @@ def similar_movies_by_genome(genome_scores: DataFrame, genome_tags: DataFrame, k
     vectors = materialize(genome_vectors(genome_scores, genome_tags, fill=0.0).select("movieId", "relevance"))
     flat = top_k_by_dot(vectors, vectors, k, query_id="movieId", item_id="movieId",
                         query_vec="relevance", item_vec="relevance", exclude_self=True,
-                        normalize=True, block_bytes=block_bytes)
+                        normalize=True)
     return flat.select(F.col("qid").alias("movieId"), "rank",
                                         F.col("item").alias("similar_movieId"),
                                         F.col("score").alias("similarity"))

@@ -1,12 +1,11 @@
 """A keyed table kept up to date from micro-batches.
 
-The table is stored in hash buckets (``bucket=<b>`` folders).  Each batch's
-rows are merged only into the buckets they touch: the touched buckets are
-read, united with the batch, reduced to one winner per key, checkpointed and
-written back with dynamic partition overwrite.  The winner of a key is the
-row with the largest ``order`` columns, so merging the same batch twice -
-which happens when a stream restarts from its saved progress - leaves the
-table unchanged.
+Every batch appends its winners, one row per key, and readers reduce the table
+to one winner per key.  The winner of a key is the row with the largest
+``order`` columns.  Stored rows are never replaced or removed, so a stop at any
+moment loses nothing, and a batch written twice - which happens when a stream
+restarts from its saved progress - leaves the result unchanged.  To compact a
+table, write what ``read_winners`` returns to a new folder while the stream is stopped.
 """
 
 from __future__ import annotations
@@ -16,37 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelcraft.session import materialize
 
-
-def winners(df: DataFrame, keys: list[str], order: list, value_cols: list[str]) -> DataFrame:
-    """One row per key: the largest ``order`` struct; NULL orders below any value."""
-    ranked = F.struct(*[F.struct(c.isNotNull().alias("present"), c.alias("v")) for c in order],
-                      *[F.col(v) for v in value_cols])
+def winners(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """One row per key: the largest ``order`` columns; NULL orders below any value."""
+    values = [c for c in df.columns if c not in keys]
+    ranked = F.struct(*[F.struct(F.col(c).isNotNull().alias("present"), F.col(c).alias("v")) for c in order],
+                      *[F.col(v) for v in values])
     best = df.groupBy(*keys).agg(F.max(ranked).alias("_w"))
-    return best.select(*keys, *[F.col(f"_w.{v}").alias(v) for v in value_cols])
-
-
-def upsert_bucketed(updates: DataFrame, table_dir: str, schema: T.StructType, keys: list[str],
-                    order: list, n_buckets: int) -> None:
-    """Merge ``updates`` (columns of ``schema``) into the bucketed table at ``table_dir``."""
-    spark = updates.sparkSession
-    values = [f.name for f in schema.fields if f.name not in keys]
-    bucket = F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
-    incoming = updates.select(*[f.name for f in schema.fields]).withColumn("bucket", bucket)
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = read_bucketed(spark, table_dir, schema).filter(F.col("bucket").isin(touched))
-    merged = materialize(winners(current.unionByName(incoming), keys + ["bucket"], order, values))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table_dir))
-
-
-def read_bucketed(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The table with its ``bucket`` column; empty when nothing was written yet."""
-    full = T.StructType(schema.fields + [T.StructField("bucket", T.IntegerType())])
+    return best.select(*[F.col(c) if c in keys else F.col(f"_w.{c}").alias(c) for c in df.columns])
+
+
+def append_winners(updates: DataFrame, table_dir: str, schema: T.StructType, keys: list[str], order: list[str]) -> None:
+    """Add one batch (columns of ``schema``) to the table at ``table_dir``."""
+    winners(updates.select(*schema.names), keys, order).write.mode("append").parquet(table_dir)
+
+
+def read_winners(spark: SparkSession, table_dir: str, schema: T.StructType, keys: list[str], order: list[str]) -> DataFrame:
+    """The current row of every key; empty when nothing was written yet."""
     try:
-        return spark.read.schema(full).parquet(table_dir)
+        return winners(spark.read.schema(schema).parquet(table_dir), keys, order)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], schema)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from reelcraft.functions.text import with_tag_norm
 from reelcraft.functions.time import day_of_instant, is_epoch_seconds
 from reelcraft.sources.schemas import RATINGS_SOURCE, TAGS_SOURCE
-from reelcraft.streaming.sink import read_bucketed, upsert_bucketed
+from reelcraft.streaming.sink import append_winners, read_winners
 
 DAILY_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
@@ -40,6 +40,11 @@ TAG_USER_SCHEMA = T.StructType([
     T.StructField("n_rows", T.LongType()),
 ])
 
+# Schema, key columns and the columns whose largest values win, of each keyed table.
+DAILY_TABLE = (DAILY_SCHEMA, ["day"], ["batch_id"])
+LATEST_TABLE = (RATINGS_SOURCE, ["userId", "movieId"], ["timestamp", "rating"])
+TAG_USER_TABLE = (TAG_USER_SCHEMA, ["tag_norm", "userId"], ["n_rows"])
+
 
 def read_file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
                      max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,7 +55,7 @@ def read_file_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
 
 
 def start_ratings_ingest(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append arriving rating files to the Parquet table at ``sink_dir``."""
     stream = read_file_stream(spark, source_dir, RATINGS_SOURCE, max_files_per_trigger)
     return (stream.writeStream.format("parquet").outputMode("append")
@@ -79,7 +84,7 @@ def daily_rating_counts(ratings: DataFrame, lateness: str = DEFAULT_LATENESS) ->
 
 
 def start_daily_rating_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                              n_buckets: int = 8, max_files_per_trigger: int | None = 1,
+                              max_files_per_trigger: int | None = None,
                               lateness: str = DEFAULT_LATENESS) -> StreamingQuery:
     """Keep per-day counts in the keyed table at ``table_dir``.
 
@@ -90,23 +95,19 @@ def start_daily_rating_counts(spark: SparkSession, source_dir: str, table_dir: s
                                  lateness)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_bucketed(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table_dir,
-                        DAILY_SCHEMA, ["day"], [F.col("batch_id")], n_buckets)
+        append_winners(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), table_dir, *DAILY_TABLE)
 
     return (counts.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint_dir).start())
 
 
 def read_daily_rating_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = read_bucketed(spark, table_dir, DAILY_SCHEMA)
+    t = read_winners(spark, table_dir, *DAILY_TABLE)
     return t.select("day", "n_ratings", (F.col("sum_rating") / F.col("n_rated")).alias("avg_rating"))
 
 
-LATEST_SCHEMA = RATINGS_SOURCE
-
-
 def start_latest_ratings(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                         n_buckets: int = 8, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Merge each batch into the table of latest ratings keyed by (userId, movieId).
 
     A row replaces the stored one only when it has a larger timestamp, or an
@@ -117,19 +118,18 @@ def start_latest_ratings(spark: SparkSession, source_dir: str, table_dir: str, c
     keyed = stream.filter(F.col("userId").isNotNull() & F.col("movieId").isNotNull())
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert_bucketed(batch, table_dir, LATEST_SCHEMA, ["userId", "movieId"],
-                        [F.col("timestamp"), F.col("rating")], n_buckets)
+        append_winners(batch, table_dir, *LATEST_TABLE)
 
     return (keyed.writeStream.outputMode("append").foreachBatch(merge)
             .option("checkpointLocation", checkpoint_dir).start())
 
 
 def read_latest_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_bucketed(spark, table_dir, LATEST_SCHEMA).select("userId", "movieId", "rating", "timestamp")
+    return read_winners(spark, table_dir, *LATEST_TABLE).select("userId", "movieId", "rating", "timestamp")
 
 
 def start_tag_counts(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str,
-                     n_buckets: int = 8, max_files_per_trigger: int | None = 1) -> StreamingQuery:
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep running counts per cleaned tag and user; the state store holds the
     totals and each batch merges its changed (tag, user) totals into the table."""
     stream = read_file_stream(spark, source_dir, TAGS_SOURCE, max_files_per_trigger)
@@ -140,13 +140,12 @@ def start_tag_counts(spark: SparkSession, source_dir: str, table_dir: str, check
     per_user = cleaned.groupBy("tag_norm", "userId").agg(F.count(F.lit(1)).alias("n_rows"))
 
     def merge(batch: DataFrame, _batch_id: int) -> None:
-        upsert_bucketed(batch, table_dir, TAG_USER_SCHEMA, ["tag_norm", "userId"],
-                        [F.col("n_rows")], n_buckets)
+        append_winners(batch, table_dir, *TAG_USER_TABLE)
 
     return (per_user.writeStream.outputMode("update").foreachBatch(merge)
             .option("checkpointLocation", checkpoint_dir).start())
 
 
 def read_tag_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    t = read_bucketed(spark, table_dir, TAG_USER_SCHEMA)
+    t = read_winners(spark, table_dir, *TAG_USER_TABLE)
     return t.groupBy("tag_norm").agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_users"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelcraft.sources.schemas import RATINGS_SOURCE, TAGS_SOURCE
 from reelcraft.streaming import streams
-from reelcraft.streaming.sink import read_bucketed, upsert_bucketed
+from reelcraft.streaming.sink import append_winners, read_winners
 
 # (userId, movieId, rating, timestamp): a late row, a repeat, a re-rating,
 # NULLs and a time in milliseconds.
@@ -45,7 +45,7 @@ def test_latest_ratings_stream(spark):
     folder = tempfile.mkdtemp(prefix="stream-latest-")
     _write_batches(spark, BATCHES, RATINGS_SOURCE, folder)
     table, ckpt = f"{folder}/table", f"{folder}/ckpt"
-    _run(spark, lambda w: streams.start_latest_ratings(spark, w, table, ckpt, n_buckets=3), folder, 3)
+    _run(spark, lambda w: streams.start_latest_ratings(spark, w, table, ckpt), folder, 3)
     got = sorted(tuple(r) for r in streams.read_latest_ratings(spark, table).collect())
     assert got == [(1, 10, 2.0, 1_200_000), (2, 10, 5.0, 1_086_400), (3, 11, None, 1_000_100),
                    (4, 12, 1.0, 1_600_000_000_000), (5, 13, 2.5, 900_000)]
@@ -55,7 +55,7 @@ def test_daily_counts_stream(spark):
     folder = tempfile.mkdtemp(prefix="stream-daily-")
     _write_batches(spark, BATCHES, RATINGS_SOURCE, folder)
     table, ckpt = f"{folder}/table", f"{folder}/ckpt"
-    _run(spark, lambda w: streams.start_daily_rating_counts(spark, w, table, ckpt, n_buckets=2), folder, 3)
+    _run(spark, lambda w: streams.start_daily_rating_counts(spark, w, table, ckpt), folder, 3)
     got = {r.day.isoformat(): (r.n_ratings, r.avg_rating) for r in
            streams.read_daily_rating_counts(spark, table).collect()}
     assert got == {"1970-01-01": (1, 1.0), "1970-01-11": (1, 2.5), "1970-01-12": (3, 4.0),
@@ -68,16 +68,18 @@ def test_tag_counts_stream(spark):
                [(2, 10, "DARK HUMOR", 4), (3, 10, None, 5), (2, 12, "twist", 6)]]
     _write_batches(spark, batches, TAGS_SOURCE, folder)
     table, ckpt = f"{folder}/table", f"{folder}/ckpt"
-    _run(spark, lambda w: streams.start_tag_counts(spark, w, table, ckpt, n_buckets=2), folder, 2)
+    _run(spark, lambda w: streams.start_tag_counts(spark, w, table, ckpt), folder, 2)
     got = sorted(tuple(r) for r in streams.read_tag_counts(spark, table).collect())
     assert got == [("dark humor", 3, 2), ("twist", 1, 1)]
 
 
-def test_replayed_merge_changes_nothing(spark):
-    folder = tempfile.mkdtemp(prefix="upsert-")
+def test_a_batch_written_twice_or_in_part_changes_nothing(spark):
+    folder = tempfile.mkdtemp(prefix="upsert-") + "/table"
     batch = spark.createDataFrame(BATCHES[0] + BATCHES[2], RATINGS_SOURCE).filter(F.col("userId").isNotNull())
-    order = [F.col("timestamp"), F.col("rating")]
-    upsert_bucketed(batch, folder, RATINGS_SOURCE, ["userId", "movieId"], order, 4)
-    first = sorted(tuple(r) for r in read_bucketed(spark, folder, RATINGS_SOURCE).collect())
-    upsert_bucketed(batch, folder, RATINGS_SOURCE, ["userId", "movieId"], order, 4)
-    assert sorted(tuple(r) for r in read_bucketed(spark, folder, RATINGS_SOURCE).collect()) == first
+    read = lambda: sorted(tuple(r) for r in read_winners(spark, folder, *streams.LATEST_TABLE).collect())
+    append_winners(batch.where("userId = 1"), folder, *streams.LATEST_TABLE)  # a stop in the middle of a batch
+    append_winners(batch, folder, *streams.LATEST_TABLE)
+    first = read()
+    assert [r[0] for r in first] == [1, 2, 3, 5]
+    append_winners(batch, folder, *streams.LATEST_TABLE)
+    assert read() == first

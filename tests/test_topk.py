@@ -65,13 +65,13 @@ def test_top_k_rows_breaks_ties_by_column():
     assert idx.tolist() == [[1, 2]]
 
 
-@pytest.mark.parametrize("block_bytes", [64 * 1024 * 1024, 300])
+@pytest.mark.parametrize("group_bytes", [64 * 1024 * 1024, 1500])
 @pytest.mark.parametrize("nested", [False, True])
-def test_matches_brute_force_with_ties_and_blocks(spark, block_bytes, nested):
+def test_matches_brute_force_with_ties_and_groups(spark, group_bytes, nested):
     rng = np.random.default_rng(7)
     q = _rows(rng, 40, 3, ties=True)
     it = _rows(rng, 25, 3, ids=list(range(100, 125)), ties=True)
-    got = _as_dict(top_k_by_dot(_frame(spark, q), _frame(spark, it), 4, nested=nested, block_bytes=block_bytes))
+    got = _as_dict(top_k_by_dot(_frame(spark, q), _frame(spark, it), 4, nested=nested, group_bytes=group_bytes))
     _same(got, _brute(q, it, 4))
 
 
@@ -79,7 +79,7 @@ def test_cosine_excluding_self_and_zero_vectors(spark):
     rng = np.random.default_rng(3)
     rows = _rows(rng, 30, 6) + [(99, [0.0] * 6)]
     df = _frame(spark, rows)
-    got = _as_dict(top_k_by_dot(df, df, 5, exclude_self=True, normalize=True, block_bytes=500))
+    got = _as_dict(top_k_by_dot(df, df, 5, exclude_self=True, normalize=True, group_bytes=1500))
     _same(got, _brute(rows, rows, 5, exclude_self=True, normalize=True))
 
 
