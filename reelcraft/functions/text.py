@@ -11,10 +11,12 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reelcraft.session import ship_package
+
 
 @F.pandas_udf(T.StringType())
 def nfc(s: pd.Series) -> pd.Series:
@@ -36,20 +38,16 @@ def is_ascii(text: Column | str) -> Column:
 def with_tag_norm(df, tag_col: str = "tag", out: str = "tag_norm"):
     """``df`` with the cleaned tag in ``out``.
 
-    ASCII-only tags (the great majority) are cleaned with built-in functions
-    alone; only the others go through the NFC helper.  The two halves are
-    filters of the same input, united again.
+    ASCII-only tags (the great majority) are their own NFC form; the NFC helper
+    gets NULL in their place, so their text is never sent to Python.
     """
-    plain = df.filter(is_ascii(tag_col)).withColumn(out, _collapse(F.col(tag_col)))
-    other = df.filter(~is_ascii(tag_col)).withColumn(out, normalize_tag(tag_col))
-    return plain.unionByName(other)
+    ship_package(df.sparkSession)
+    composed = nfc(F.when(~is_ascii(tag_col), F.col(tag_col)))
+    return df.withColumn(out, _collapse(F.coalesce(composed, F.col(tag_col))))
 
 
 def normalize_tag(tag: Column | str) -> Column:
     """Cleaned tag text (see the module notes); the session must be active."""
-    from pyspark.sql import SparkSession
-
-    from reelcraft.session import ship_package
     active = SparkSession.getActiveSession()
     if active is not None:
         ship_package(active)

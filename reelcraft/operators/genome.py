@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelcraft.session import bounded_broadcast
-
 from reelcraft.operators.stats import _rank_rows
 
 
 def genome_labels(genome_scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
-    """Relevance rows with the tag's name; the fixed-size tag list is broadcast
-    after its count confirms the size."""
+    """Relevance rows with the tag's name."""
     names = genome_tags.select("tagId", "tag")
-    return (genome_scores.join(bounded_broadcast(names), "tagId", "left")
+    return (genome_scores.join(names, "tagId", "left")
             .select("movieId", "tagId", "tag", "relevance"))
 
 
@@ -23,15 +20,11 @@ SELECT s.movieId, s.tagId, t.tag, s.relevance FROM genome_scores s LEFT JOIN gen
 """
 
 
-# Largest genome tag list accepted: every movie vector holds one value per tag.
-MAX_GENOME_TAGS = 100_000
-
-
 def tag_positions(genome_tags: DataFrame) -> DataFrame:
     """tagId and its 0-based position in ascending tagId order.
 
-    The tag list has a fixed, small size (checked in ``genome_vectors``), so
-    numbering it in one partition is safe.
+    Every movie's vector holds one value per tag, so the list is never longer
+    than one row's array and can be numbered in one partition.
     """
     w = Window.orderBy("tagId")
     return genome_tags.select("tagId").distinct().withColumn("pos", F.row_number().over(w) - 1)
@@ -44,15 +37,15 @@ def genome_vectors(genome_scores: DataFrame, genome_tags: DataFrame, fill=None)
     the per-movie map is small.  ``n_missing`` counts the missing cells.
     """
     n_tags = genome_tags.select("tagId").distinct().count()
-    if n_tags > MAX_GENOME_TAGS:
-        raise ValueError(f"{n_tags} genome tags exceed the vector bound {MAX_GENOME_TAGS}")
     positions = tag_positions(genome_tags)
-    cells = genome_scores.join(bounded_broadcast(positions), "tagId")
+    cells = genome_scores.join(positions, "tagId")
     per_movie = cells.groupBy("movieId").agg(F.map_from_entries(
         F.collect_list(F.struct("pos", "relevance"))).alias("cells"))
     fill_value = F.lit(fill).cast("double")
-    vector = F.transform(F.sequence(F.lit(0), F.lit(n_tags - 1)),
-                         lambda i: F.coalesce(F.try_element_at("cells", i), fill_value)) if n_tags else F.array().cast("array<double>")
+    found = F.coalesce("cells", F.create_map().cast("map<int,double>"))
+    gaps = F.array_except(F.sequence(F.lit(0), F.lit(n_tags - 1)), F.map_keys(found)) if n_tags else F.array().cast("array<int>")
+    every = F.concat(F.map_entries(found), F.transform(gaps, lambda i: F.struct(i.alias("key"), fill_value.alias("value"))))
+    vector = F.transform(F.array_sort(every), lambda cell: F.coalesce(cell["value"], fill_value))
     missing = F.lit(n_tags) - F.size("cells")
     movies = genome_scores.select("movieId").distinct()
     return (movies.join(per_movie, "movieId", "left")
@@ -76,7 +69,7 @@ def movie_genome_top_tags(genome_scores: DataFrame, genome_tags: DataFrame, k: i
     top = _rank_rows(genome_scores.select("movieId", "tagId", "relevance"), order, k,
                      partition_by=["movieId"])
     names = genome_tags.select("tagId", "tag")
-    return (top.join(bounded_broadcast(names), "tagId", "left")
+    return (top.join(names, "tagId", "left")
             .select("movieId", F.col("rank").cast("int"), "tagId", "tag", "relevance"))
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from reelcraft.functions.genres import is_valid_genre_list
 from reelcraft.functions.ratings import on_scale
 from reelcraft.functions.time import MAX_EPOCH_SECONDS
+from reelcraft.session import materialize
 
 
 def latest_per_pair(ratings: DataFrame, keys=("userId", "movieId")) -> DataFrame:
@@ -152,32 +153,33 @@ def dataset_audit(ratings: DataFrame, movies: DataFrame, tags: DataFrame, links:
                   genome_scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
     """One row per rule with the number of breaches.
 
-    Every rule is the cheapest aggregation that answers it: row checks of a
-    table share one ungrouped aggregation (no shuffle); per-user and per-movie
-    counts are combined map-side before their shuffle; rules that compare two
-    tables anti-join those small per-id counts rather than the rows; repeated
-    keys are rows minus groups of the key.  The genome density check
+    Ratings and genome scores are read once: they are reduced to one stored row
+    per key with the counts that the rules need, and the rules add those up.
+    Rules that compare two tables anti-join per-id counts rather than the rows;
+    repeated keys are rows minus groups of the key.  The genome density check
     multiplies counts instead of building the movie-by-tag grid.
     """
     one = F.lit(1)
-    row_checks = ratings.agg(
+    rated = materialize(ratings.groupBy("userId", "movieId").agg(
+        F.count(one).alias("count"),
         F.count_if(F.col("rating").isNotNull() & ~on_scale("rating")).alias("off_scale"),
         F.count_if(F.col("userId").isNull() | F.col("movieId").isNull()
-                   | F.col("rating").isNull() | F.col("timestamp").isNull()).alias("null_field"))
-    per_user = ratings.groupBy("userId").agg(F.count(one).alias("n"))
-    per_movie = ratings.filter(F.col("movieId").isNotNull()).groupBy("movieId").agg(F.count(one).alias("n"))
+                   | F.col("rating").isNull() | F.col("timestamp").isNull()).alias("null_field")))
+    row_checks = rated.agg(F.sum("off_scale").alias("off_scale"), F.sum("null_field").alias("null_field"))
+    per_user = rated.groupBy("userId").agg(F.sum("count").alias("n"))
+    per_movie = rated.filter(F.col("movieId").isNotNull()).groupBy("movieId").agg(F.sum("count").alias("n"))
     tags_per_user = tags.groupBy("userId").agg(F.count(one).alias("n"))
     known_movies = movies.select("movieId").distinct()
-    rating_users = ratings.select("userId").distinct()
+    rating_users = rated.select("userId").distinct()
 
-    def repeated(df: DataFrame, keys: list[str]) -> DataFrame:
-        return df.groupBy(*keys).count().agg((F.sum("count") - F.count(one)).alias("violations"))
+    def repeated(per_key: DataFrame) -> DataFrame:
+        return per_key.agg((F.sum("count") - F.count(one)).alias("violations"))
 
     listed_tags = genome_tags.select("tagId").distinct()
     n_tags = listed_tags.agg(F.count(one)).scalar()
-    n_movies = genome_scores.select("movieId").distinct().agg(F.count(one)).scalar()
-    n_cells = (genome_scores.join(listed_tags, "tagId", "left_semi").select("movieId", "tagId")
-               .distinct().agg(F.count(one)).scalar())
+    cells = materialize(genome_scores.groupBy("movieId", "tagId").count())
+    n_movies = cells.select("movieId").distinct().agg(F.count(one)).scalar()
+    n_cells = cells.join(listed_tags, "tagId", "left_semi").agg(F.count(one)).scalar()
     spark = ratings.sparkSession
     parts = [
         _rule("rating_off_scale", row_checks.select(F.col("off_scale").alias("violations"))),
@@ -189,12 +191,12 @@ def dataset_audit(ratings: DataFrame, movies: DataFrame, tags: DataFrame, links:
               .agg(F.sum("n").alias("violations"))),
         _rule("genre_invalid", movies.agg(F.count_if(~is_valid_genre_list("genres")).alias("violations"))),
         _rule("genome_cell_missing", spark.range(1).select((n_tags * n_movies - n_cells).alias("violations"))),
-        _rule("repeated_key_ratings", repeated(ratings, ["userId", "movieId"])),
-        _rule("repeated_key_tags", repeated(tags, ["userId", "movieId", "tag"])),
-        _rule("repeated_key_movies", repeated(movies, ["movieId"])),
-        _rule("repeated_key_links", repeated(links, ["movieId"])),
-        _rule("repeated_key_genome_scores", repeated(genome_scores, ["movieId", "tagId"])),
-        _rule("repeated_key_genome_tags", repeated(genome_tags, ["tagId"])),
+        _rule("repeated_key_ratings", repeated(rated)),
+        _rule("repeated_key_tags", repeated(tags.groupBy("userId", "movieId", "tag").count())),
+        _rule("repeated_key_movies", repeated(movies.groupBy("movieId").count())),
+        _rule("repeated_key_links", repeated(links.groupBy("movieId").count())),
+        _rule("repeated_key_genome_scores", repeated(cells)),
+        _rule("repeated_key_genome_tags", repeated(genome_tags.groupBy("tagId").count())),
     ]
     return reduce(DataFrame.unionByName, parts)
 

@@ -6,8 +6,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcraft.session import bounded_broadcast
-
 from reelcraft.functions.text import normalize_tag, with_tag_norm
 from reelcraft.operators.stats import _rank_rows
 
@@ -41,13 +39,9 @@ def popular_tags(norm: DataFrame, k: int = 20) -> DataFrame:
 
 
 def tag_genome_agreement(norm: DataFrame, genome_scores: DataFrame, genome_tags: DataFrame) -> DataFrame:
-    """Users who applied a genome tag to a movie, beside the genome's relevance.
-
-    The genome tag list has a fixed size (it does not grow with the data); it
-    is broadcast to the join with the user tags once its count confirms that.
-    """
+    """Users who applied a genome tag to a movie, beside the genome's relevance."""
     names = genome_tags.select("tagId", normalize_tag("tag").alias("tag_norm"))
-    matched = norm.join(bounded_broadcast(names), "tag_norm")
+    matched = norm.join(names, "tag_norm")
     users = matched.groupBy("movieId", "tagId").agg(F.count(F.lit(1)).alias("n_users"))
     scores = genome_scores.select("movieId", "tagId", "relevance")
     return users.join(scores, ["movieId", "tagId"], "left").select("movieId", "tagId", "n_users", "relevance")

@@ -98,20 +98,3 @@ def materialize(df):
     """
     shared_folder(df.sparkSession)
     return df.checkpoint()
-
-
-# Largest row count of a dimension table that is broadcast on request.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def bounded_broadcast(df, max_rows: int = BROADCAST_MAX_ROWS):
-    """``df`` marked for broadcast when its row count is within ``max_rows``.
-
-    The count is taken (one cheap job on a small table) rather than assumed;
-    beyond the bound the join strategy is left to Spark's size estimates and
-    adaptive execution.
-    """
-    from pyspark.sql import functions as F
-
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
