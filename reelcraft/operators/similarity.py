@@ -14,10 +14,10 @@ def similar_movies_by_genome(genome_scores: DataFrame, genome_tags: DataFrame, k
     """Each genome movie's k most similar movies (missing cells count as 0).
 
     Movies with a zero profile take part in no pair.  Ties go to the smaller
-    movieId.  The profiles are both the queries and the items of the blocked
+    movieId.  The profiles are both the queries and the items of the
     top-k operator, with the movie itself excluded.
     """
-    # The profiles are read several times (size check, item block, queries),
+    # The profiles are read several times (as queries and as items),
     # so they are built once.
     vectors = materialize(genome_vectors(genome_scores, genome_tags, fill=0.0).select("movieId", "relevance"))
     flat = top_k_by_dot(vectors, vectors, k, query_id="movieId", item_id="movieId",

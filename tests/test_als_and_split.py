@@ -97,3 +97,25 @@ def test_approximate_search_fills_every_list(spark):
                                   "id long, features array<double>")
     users = spark.createDataFrame([(i, [1.0, 0.1 * i]) for i in range(20)], "id long, features array<double>")
     assert {len(r["items"]) for r in approx_top_k_by_dot(users, items, 10).collect()} == {10}
+
+
+def test_block_count_comes_from_the_session(spark):
+    from reelcraft.operators.als import session_blocks
+
+    assert session_blocks(spark) >= 10
+    spark.conf.set("spark.reelcraft.als.blocks", "3")
+    try:
+        assert session_blocks(spark) == 3
+    finally:
+        spark.conf.unset("spark.reelcraft.als.blocks")
+
+
+def test_a_model_trained_to_a_path_is_served_from_it(spark, sf001, tmp_path):
+    from reelcraft.__main__ import COMMANDS
+
+    COMMANDS["train"](spark, sf001, f"{tmp_path}/model")
+    COMMANDS["serve"](spark, f"{tmp_path}/model", f"{tmp_path}/served")
+    served = spark.read.parquet(f"{tmp_path}/served")
+    users = spark.read.parquet(f"{tmp_path}/model/userFactors")
+    assert served.columns == ["userId", "movieId_recommended", "score"]
+    assert served.select("userId").distinct().count() == users.count()
