@@ -4,7 +4,7 @@ genome, scoring and recommendation.
 Every job reads whole tables lazily, so Spark prunes columns and pushes
 filters into the Parquet scans.  Most jobs return a DataFrame without running
 it; those that need a small, bounded figure first (rows per input partition,
-the size and rows of an item block, a row count) compute that eagerly.
+the bytes of all query vectors, a row count) compute that eagerly.
 """
 
 from __future__ import annotations
