@@ -208,3 +208,31 @@ SELECT CASE WHEN timestamp BETWEEN 0 AND 2147483647
        count(DISTINCT userId) AS n_users, count(*) AS n_ratings
 FROM ratings GROUP BY 1
 """
+
+
+def user_retention_cohorts(ratings: DataFrame) -> DataFrame:
+    """Share of the users who began in a month that still rate in each later month.
+
+    A user's months are gathered into one short list, so that ratings are
+    shuffled once, reduced to a row per user and month.
+    """
+    active = ratings.select("userId", utc_month("timestamp").alias("month")).na.drop()
+    months = active.groupBy("userId").agg(F.collect_set("month").alias("months"))
+    since = 12 * (F.year("month") - F.year("cohort")) + F.month("month") - F.month("cohort")
+    counts = (months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+              .groupBy("cohort", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("n_users")))
+    cohort_size = F.max(F.when(F.col("months_since") == 0, F.col("n_users"))).over(Window.partitionBy("cohort"))
+    return counts.select("cohort", "months_since", cohort_size.alias("cohort_size"), "n_users",
+                         (F.col("n_users") / cohort_size).alias("retention"))
+
+
+USER_RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT userId, CAST(date_trunc('month', make_timestamp(timestamp * 1000000)) AS DATE) AS month
+           FROM ratings WHERE timestamp BETWEEN 0 AND 2147483647 AND userId IS NOT NULL),
+c AS (SELECT userId, min(month) AS cohort FROM a GROUP BY userId),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT c.cohort, CAST(date_diff('month', c.cohort, a.month) AS INTEGER) AS months_since, s.cohort_size,
+       count(*) AS n_users, count(*) / s.cohort_size AS retention
+FROM a JOIN c ON a.userId = c.userId JOIN s ON s.cohort = c.cohort
+GROUP BY c.cohort, date_diff('month', c.cohort, a.month), s.cohort_size
+"""

@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcraft.operators import (approx, catalog, factors, genome, interactions, pairs, quality,
-                                 recommend, similarity, stats, tags)
+from reelcraft.operators import (approx, catalog, factors, fold_in, genome, interactions, item_item, pairs, quality,
+                                 recommend, segments, similarity, stats, tags)
 from reelcraft.session import materialize, run_folder
-from reelcraft.sources.tables import read_table
+from reelcraft.sources.tables import read_table, table_path
 
 ROW_CAP = 1_500_000
 
@@ -352,3 +352,33 @@ def preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Active users and ratings per UTC week."""
     return stats.weekly_active_users(_t(spark, tables_dir, "ratings"))
+
+
+def user_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each month's new users that still rates in every later month."""
+    return stats.user_retention_cohorts(_t(spark, tables_dir, "ratings"))
+
+
+# --- users and movies outside the saved model ------------------------------
+
+def item_item_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten movies for each user without a saved vector, from co-rated movies."""
+    return item_item.item_item_recommendations(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "user_factors"))
+
+
+def extend_model_with_new_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Add vectors for new users and movies, save both factor tables and return their rows.
+
+    The folder they are saved in can serve as the tables folder of the scoring jobs."""
+    extended = fold_in.extend_factors(*[_t(spark, tables_dir, t) for t in ("ratings", "user_factors", "item_factors")])
+    folder = run_folder(spark, "extended-model")
+    for name, vectors in zip(("user_factors", "item_factors"), extended, strict=True):
+        vectors.write.parquet(table_path(folder, name))
+    sides = [_t(spark, folder, f"{side}_factors").select(F.lit(side).alias("side"), "id", "features")
+             for side in ("user", "item")]
+    return sides[0].union(sides[1])
+
+
+def user_taste_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The saved model's users in ten segments of similar taste."""
+    return segments.user_taste_segments(_t(spark, tables_dir, "user_factors"))

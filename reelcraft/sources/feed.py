@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelcraft.session import materialize, ship_package
+from reelcraft.sources.tables import switch_table
 
 
 def split_csv_record(text: str) -> list[str | None]:
@@ -160,22 +161,21 @@ def newest_feed_records(valid: DataFrame) -> DataFrame:
 
 
 def merge_movies(movies: DataFrame, valid: DataFrame) -> DataFrame:
-    """Movies with every fed id replaced by (or added as) its newest record."""
-    newest = newest_feed_records(valid)
+    """Movies with every fed id replaced by (or added as) its newest record.
+
+    The newest records are stored first, so that the feed is parsed once."""
+    newest = materialize(newest_feed_records(valid))
     kept = movies.join(newest.select("movieId"), "movieId", "left_anti")
     return kept.select("movieId", "title", "genres").unionByName(newest)
 
 
-def upsert_movies_from_feed(movies_path: str, lines: DataFrame) -> DataFrame:
-    """Merge the feed into the movies table at ``movies_path``, in place.
+def upsert_movies_from_feed(table: str, location: str, lines: DataFrame) -> DataFrame:
+    """Merge the feed into the registered movies table, whose data lie at or beside ``location``.
 
-    The merged rows are checkpointed first, which also cuts their lineage from
-    the table, and only then overwrite it.  Running the merge again with the
-    same feed leaves the table unchanged.
+    A merge that fails leaves the table as it was (see ``switch_table``).  Running
+    it again with the same feed changes nothing.
     """
     spark = lines.sparkSession
-    movies = spark.read.parquet(movies_path)
     parsed = parse_catalog_feed(lines)
-    merged = materialize(merge_movies(movies, parsed.filter(F.col("error").isNull())))
-    merged.write.mode("overwrite").parquet(movies_path)
-    return spark.read.parquet(movies_path)
+    switch_table(merge_movies(spark.table(table), parsed.filter(F.col("error").isNull())), table, location)
+    return spark.table(table)

@@ -6,6 +6,8 @@ column pruning and filter pushdown reach the Parquet scan for every job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 DATASET_TABLES = ("movies", "ratings", "tags", "links", "genome_scores", "genome_tags")
@@ -19,3 +21,15 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of the folder as a DataFrame."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def switch_table(rows: DataFrame, table: str, location: str) -> None:
+    """Replace the rows of a registered Parquet table, which ``rows`` may be derived from.
+
+    They are written to a folder of their own beside ``location``, and the table
+    is pointed at it only when that write is complete, so a failure at any
+    moment leaves the old rows in place.  The old folder is not removed.
+    """
+    folder = f"{location.rstrip('/')}-{uuid.uuid4().hex[:12]}"
+    rows.write.parquet(folder)
+    rows.sparkSession.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")

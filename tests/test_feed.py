@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import uuid
+
 import pytest
+from pyspark.sql import functions as F
 
-from reelcraft.sources.feed import merge_movies, parse_catalog_feed, split_csv_record
+from reelcraft.sources.feed import merge_movies, parse_catalog_feed, split_csv_record, upsert_movies_from_feed
 
 
 def _reference(lines_by_batch):
@@ -77,19 +80,32 @@ def test_merge_replaces_and_adds(spark):
     assert got == [(1, "Newest", ""), (2, "Keep", None), (7, "Added", None)]
 
 
-def test_upsert_in_place_is_idempotent(spark):
-    import tempfile
-
-    from reelcraft.sources.feed import upsert_movies_from_feed
-    path = tempfile.mkdtemp(prefix="movies-") + "/movies"
+@pytest.fixture
+def listed(spark, tmp_path):
+    """A registered movies table with repeated rows, its location and the feed's lines."""
+    table, location = f"movies_{uuid.uuid4().hex[:8]}", str(tmp_path / "movies")
     spark.createDataFrame([(1, "Old", "Drama"), (1, "Old", "Drama"), (30, "Keep", None), (30, "Keep", None)],
-                          "movieId long, title string, genres string").write.parquet(path)
+                          "movieId long, title string, genres string").write.parquet(location)
+    spark.catalog.createTable(table, path=location, source="parquet")
     rows = [(b, i + 1, line) for b, ls in LINES.items() for i, line in enumerate(ls)]
-    lines = spark.createDataFrame(rows, "batch long, line_no long, line string")
-    first = sorted(tuple(r) for r in upsert_movies_from_feed(path, lines).collect())
-    second = sorted(tuple(r) for r in upsert_movies_from_feed(path, lines).collect())
+    yield table, location, spark.createDataFrame(rows, "batch long, line_no long, line string")
+    spark.sql(f"DROP TABLE {table}")
+
+
+def test_upsert_is_idempotent(listed):
+    first = sorted(tuple(r) for r in upsert_movies_from_feed(*listed).collect())
+    second = sorted(tuple(r) for r in upsert_movies_from_feed(*listed).collect())
     assert first == second
     assert first.count((30, "Keep", None)) == 2
     assert (1, "Comma, The (1999)", "Drama") in first
     assert (2, 'Quote "q" (2000)', "") in first
     assert sum(1 for r in first if r[0] == 1) == 1
+
+
+def test_failed_upsert_leaves_the_table(spark, listed):
+    table, location, lines = listed
+    before = sorted(map(tuple, spark.table(table).collect()))
+    broken = lines.withColumn("line", F.when(F.col("line_no") > 1, F.raise_error(F.lit("lost file"))).otherwise(F.col("line")))
+    with pytest.raises(Exception, match="lost file"):
+        upsert_movies_from_feed(table, location, broken)
+    assert sorted(map(tuple, spark.table(table).collect())) == before
