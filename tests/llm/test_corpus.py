@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 from collections import Counter
 from itertools import combinations
 
@@ -148,6 +149,22 @@ def test_license_notices(spark):
     assert found == {(0, 1, "MIT"), (1, 0, "Apache-2.0")}
 
 
+def test_licenses_across_and_inside_lines(spark):
+    chance = random.Random(8)
+    prose = lambda n: sentence(chance, ["ba", "do", "ki", "lu", "me"], n)
+    whole = dict(licenses.full_texts())
+    grant = next(p for p in whole["MIT"].split("\n\n") if p.startswith("Permission"))
+    texts = [" ".join(grant.split()) + "\n" + " ".join(whole["MIT"].split("\n\n", 2)[2].split()),
+             f"{prose(30)}\n{prose(9)}\n{textwrap.fill(whole['ISC'], 40)}\n{prose(50)}",
+             f"{prose(40)}. Released under the MIT License. {prose(60)}",
+             f"{prose(10)}\nThis work is licensed under\nthe GNU Lesser General Public License, version 3.\n{prose(10)}",
+             f"{prose(10)}\n\n{whole['GPL-3.0-only']}", f"{whole['BSD-2-Clause']}\n{prose(20)}\n{whole['BSD-3-Clause']}"]
+    found = [(r.doc_id, r.line, r.license) for r in licenses.find_licenses(documents(spark, texts)).collect()]
+    second = (texts[5].split("\n").index(whole["BSD-3-Clause"].split("\n")[0], 10))
+    assert sorted(found) == [(0, 0, "MIT"), (1, 2, "ISC"), (2, 0, "MIT"), (3, 1, "LGPL-3.0-only"), (4, 2, "GPL-3.0-only"),
+                             (5, 0, "BSD-2-Clause"), (5, second, "BSD-3-Clause")]
+
+
 def test_best_fit_uses_the_tightest_bin():
     chance = random.Random(5)
     sizes = {i: chance.randint(1, 60) for i in range(400)}
