@@ -1,9 +1,11 @@
 """Find credentials in texts with fixed rules and a character convolutional network.
 
-The rules find assigned passwords, access keys and long hex strings.  The network
-reads every other key-like string with the characters around it.  It is trained
-on findings labelled by the rules, varied in letter case, alphabet and context, so
-it also finds credentials that no rule describes.
+The rules find assigned passwords, access keys and long hex strings.  Where one
+covers part of a value only, the whole value counts.  The network reads every other
+value in an assignment, a URL or quotes, and every long key-like string, with the
+characters before it.  It is trained on findings labelled by the rules and on made-up
+ones, varied in letter case, alphabet and context, so it also finds credentials that
+no rule describes.
 """
 
 from __future__ import annotations
@@ -26,8 +28,13 @@ ASSIGN_HINTS = ("passw", "secret", "token", "apikey", "api_key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
-DIGIT = re.compile(r"[0-9]")
-KINDS = ("assign", "access", "hex", "network")  # order of findings that start together
+VALUE = re.compile(r"""://[^\s/:@"']*:([^\s/"']+)@"""                                      # the password in a URL
+                   r"""|[:=]>?[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|(?!//)((?:(?![;,&][\w.-]+[:=])[^\s"'])+))"""
+                   r"""|(?<!\w)(["'`])([^\s"'`]+)\5""")
+# Values that are surely no keys: words in one case or capitalised, and numbers.
+PLAIN = re.compile(r"(?:[^\W\d_]?[^\W\d_A-Z]*|[A-Z]{1,12}|[\d.,:/-]+)(?:[\s'._/-]+(?:[^\W\d_]?[^\W\d_A-Z]*|[\d.,:/-]+))*")
+NAMED = re.compile(r"(?i)pass|pwd|secret|token|key|cred|auth|://")
+KINDS = ("assign", "access", "hex", "value", "network")  # order of findings that start together
 FINDING = "array<struct<kind:string,start:int,end:int>>"
 FINDING_TYPE = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 BEFORE, WIDTH = 24, 72  # characters of context before a candidate, and of the whole window
@@ -46,14 +53,36 @@ def rule_findings(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
-def candidates(text: str, found: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
-    """Spans of key-like strings with a digit that no finding overlaps."""
-    return [m.span() for m in CANDIDATE.finditer(text) if DIGIT.search(m[0])
-            and not any(a < m.end() and m.start() < b for _, a, b in found)]
-
-
-def window(text: str, start: int) -> str:
-    return text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[start:start + WIDTH - BEFORE].ljust(WIDTH - BEFORE, "\0")
+def values(text: str) -> list[tuple[int, int]]:
+    """Spans of the values in assignments, URLs and quotes; closing punctuation of a sentence is not part of them."""
+    out = []
+    for m in VALUE.finditer(text):
+        a, b = m.span(next(g for g in (1, 2, 3, 4, 6) if m[g]))
+        if m[4]:
+            b = a + len(m[4].rstrip(".,;"))
+        if b > a:
+            out.append((a, b))
+    return out
+
+
+def candidates(text: str, found: list[tuple[str, int, int]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
+    """Spans that no finding overlaps, for the network to judge, and values that findings cover in part."""
+    apart, partly, done = [], [], 0
+    inside = values(text)
+    for a, b in sorted(inside + [m.span() for m in CANDIDATE.finditer(text)], key=lambda s: (s[0], -s[1])):
+        over = [f for f in found if f[1] < b and a < f[2]]
+        if over:
+            if (a, b) in inside and not any(f[1] <= a and b <= f[2] for f in over):
+                partly.append((a, b))
+        elif a >= done:  # not inside the candidate before it
+            apart.append((a, b))
+            done = b
+    return apart, partly
+
+
+def window(text: str, start: int, end: int) -> str:
+    """The characters before a candidate and its own first ones."""
+    return text[max(0, start - BEFORE):start].rjust(BEFORE, "\0") + text[start:min(end, start + WIDTH - BEFORE)].ljust(WIDTH - BEFORE, "\0")
 
 
 def codes_of(windows: list[str]) -> np.ndarray:
@@ -109,18 +138,31 @@ def vary(windows: list[str], labels: list[int], seed: int, made_up: int = 300) -
     for _ in range(made_up):
         context = contexts[chance.integers(len(contexts))]
         key = draw(alphabets[chance.integers(4)], chance.integers(20, 45))
+        letters = draw(ascii_uppercase + ascii_lowercase, chance.integers(20, 45))
         plain = [draw("0123456789", chance.integers(16, 20)), "-".join(draw("0123456789", 4) for _ in range(4)),
-                 draw("etaoinshrdlu", chance.integers(14, 30)) + draw("0123456789", 2),
-                 "_".join(draw("etaoinshrdlu", 6) for _ in range(3)) + "_1"][chance.integers(4)]
-        for value, y in ((key, 1), (plain, 0)):
-            texts.append(window(context + value + " and so on. The rest of the text follows here.", len(context)))
+                 draw("etaoinshrdlu", chance.integers(14, 30)) + draw("0123456789", 2), draw("etaoinshrdlu", chance.integers(16, 30)),
+                 "_".join(draw("etaoinshrdlu", 6) for _ in range(3)) + "_1"][chance.integers(5)]
+        for value, y in ((key, 1), (letters, 1), (plain, 0), (plain, 0)):
+            texts.append(window(context + value, len(context), len(context) + len(value)))
+            out.append(y)
+        # The same kinds of short values are credentials after one name and harmless after another.
+        word = draw("etaoinshrdlu", chance.integers(4, 9))
+        short = [word, word.title() + draw("0123456789", chance.integers(1, 5)) + draw("!?#$%@", 1), word + draw("0123456789", 3),
+                 draw(ascii_lowercase + ascii_uppercase + "0123456789!@#$%^&*", chance.integers(6, 16))][chance.integers(4)]
+        secret = chance.choice(["password", "passwd", "pwd", "pass", "db_password", "PASSWORD", "Password", "secret", "token", "api_key"])
+        other = chance.choice(["name", "title", "colour", "note", "city", "user", "host", "file", "version", "class", "said", word])
+        sign = chance.choice(["=", " = ", ": ", ":", '="', " = '", '": "'])
+        for before, value, y in ((secret + sign, short, 1), (f"://{word}:", short, 1), (other + sign, short, 0), (other + sign, word, 0),
+                                 *[(secret + sign, draw(ascii_lowercase, n), 0) for n in (1, 2, 3, 3)], (f' {word} "', word, 0)):
+            before = context[len(before):] + before
+            texts.append(window(before + value, len(before), len(before) + len(value)))
             out.append(y)
     return texts, np.array(out)
 
 
 def train(windows: list[str], labels: list[int], filters: int = 24, steps: int = 500, recall: float = 0.98,
           seed: int = 5) -> CharNetwork:
-    """Fit on labelled windows; the threshold is the highest that keeps ``recall`` on a held-out quarter."""
+    """Fit on labelled windows; the threshold is the highest that keeps ``recall`` on a held-out quarter, and 0.5 at least."""
     texts, label = vary(windows, labels, seed)
     codes = codes_of(texts)
     chance = np.random.default_rng(seed)
@@ -131,7 +173,7 @@ def train(windows: list[str], labels: list[int], filters: int = 24, steps: int =
     mean, spread = ([np.zeros_like(w) for w in weights] for _ in range(2))
     pools = [np.flatnonzero(~held & (label == y)) for y in (0, 1)]
     for step in range(1, steps + 1):
-        some = np.concatenate([chance.choice(p, 64) for p in pools])
+        some = np.concatenate([chance.choice(p, 192) for p in pools])
         pooled, places = net.respond(codes[some])
         wrong = (_logistic(pooled @ net.out[:-1] + net.out[-1]) - label[some]) / len(some)
         back = wrong[:, None] * net.out[:-1] * (pooled > 0)
@@ -150,18 +192,20 @@ def train(windows: list[str], labels: list[int], filters: int = 24, steps: int =
         p = _logistic(x @ net.scale)
         net.scale = net.scale + np.linalg.solve((x * (p * (1 - p) + 0.01)[:, None]).T @ x + np.eye(2),
                                                 x.T @ (label[held] - p) - (net.scale - [1.0, 0.0]))
-    net.threshold = float(np.quantile(net.probability(codes[held][label[held] == 1]), 1 - recall))
+    net.threshold = max(0.5, float(np.quantile(net.probability(codes[held][label[held] == 1]), 1 - recall)))
     return net
 
 
 def _windows(texts: pa.Array) -> list:
-    """Windows over the rules' findings (label 1) and over the other candidates (label 0)."""
+    """Windows over the rules' findings (label 1) and over plain values (label 0); other values have no sure label."""
     out = []
     for text in texts.to_pylist():
-        found = rule_findings(text or "")
-        values = [(m.start() + a, 1) for _, a, b in found if (m := CANDIDATE.search(text[a:b]))]
-        values += [(a, 0) for a, _ in candidates(text or "", found)]
-        out.append([{"window": window(text, a), "label": y} for a, y in values])
+        text = text or ""
+        found = rule_findings(text)
+        spans = [(a + m.start(), a + m.end(), 1) for _, a, b in found if (m := CANDIDATE.search(text[a:b]))]
+        spans += [(a, b, 0) for a, b in candidates(text, found)[0]
+                  if PLAIN.fullmatch(text[a:b]) and not NAMED.search(text[max(0, a - BEFORE):a])]
+        out.append([{"window": window(text, a, b), "label": y} for a, b, y in spans])
     return [pa.array(out, pa.list_(pa.struct([("window", pa.string()), ("label", pa.int32())])))]
 
 
@@ -178,9 +222,11 @@ def findings(texts: list[str | None], net: CharNetwork) -> list[list[tuple[str,
     out, spans, windows = [], [], []
     for i, text in enumerate(texts):
         out.append(rule_findings(text or ""))
-        for a, b in candidates(text or "", out[-1]):
+        apart, partly = candidates(text or "", out[-1])
+        out[-1] += [("value", a, b) for a, b in partly]
+        for a, b in apart:
             spans.append((i, a, b))
-            windows.append(window(text, a))
+            windows.append(window(text, a, b))
     if windows:
         for (i, a, b), p in zip(spans, net.probability(codes_of(windows)), strict=True):
             if p >= net.threshold:
@@ -231,5 +277,5 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     number = lambda kind: F.size(F.filter("findings", lambda f: f.kind == kind)).cast("bigint").alias("n_" + kind)
     spans = lambda f: F.array_join(F.transform(f, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.end.cast("string"))), ",")
     return found.select("doc_id", *map(number, KINDS[:3]),
-                        F.sha2(spans(F.filter("findings", lambda f: f.kind != "network")), 256).alias("base_sha256"),
+                        F.sha2(spans(F.filter("findings", lambda f: f.kind.isin(*KINDS[:3]))), 256).alias("base_sha256"),
                         spans(F.col("findings")).alias("spans"))

@@ -226,3 +226,12 @@ def test_secret_scan(spark):
     clean = secrets.redact_secrets(documents(spark, texts), net).orderBy("doc_id").collect()
     assert clean[0].text == "é [REDACTED]' end" and clean[2].text == "[REDACTED] [REDACTED]"
     assert [r.text for r in clean[3:]] == ODD
+
+
+def test_short_and_partly_covered_passwords(spark):
+    # The credentials are made up for the test.
+    texts = ['x password = "Summer2024!xyz" y', "set password=p@ssw0rd123 now", "postgres://anna:hunter7@db.local/shop",
+             "the key QxVbnRtLpWzKsHgFdJcMyTrq here", "city: london, note = 'blue'", "an internationalization effort"]
+    clean = secrets.redact_secrets(documents(spark, texts), secrets.train([], [])).orderBy("doc_id").collect()
+    assert [r.text for r in clean] == ['x [REDACTED]" y', "set password=[REDACTED] now", "postgres://anna:[REDACTED]@db.local/shop",
+                                       "the key [REDACTED] here", *texts[4:]]
