@@ -11,8 +11,10 @@ no rule describes.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -31,8 +33,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 VALUE = re.compile(r"""://[^\s/:@"']*:([^\s/"']+)@"""                                      # the password in a URL
                    r"""|[:=]>?[ \t]*(?:"([^"\n]+)"|'([^'\n]+)'|(?!//)((?:(?![;,&][\w.-]+[:=])[^\s"'])+))"""
                    r"""|(?<!\w)(["'`])([^\s"'`]+)\5""")
-# Values that are surely no keys: words in one case or capitalised, and numbers.
-PLAIN = re.compile(r"(?:[^\W\d_]?[^\W\d_A-Z]*|[A-Z]{1,12}|[\d.,:/-]+)(?:[\s'._/-]+(?:[^\W\d_]?[^\W\d_A-Z]*|[\d.,:/-]+))*")
+# Parts of values that are surely no keys: a word in small letters or capitalised, or a number.
+PLAIN = re.compile(r"[^\W\d_]?[^\W\d_A-Z]*|[\d,:]*")
+FIRST_PLAIN = re.compile(r"[A-Z]{1,12}")  # the first word may also be in capitals
+BETWEEN = re.compile(r"[\s'._/-]+")
 NAMED = re.compile(r"(?i)pass|pwd|secret|token|key|cred|auth|://")
 KINDS = ("assign", "access", "hex", "value", "network")  # order of findings that start together
 FINDING = "array<struct<kind:string,start:int,end:int>>"
@@ -65,14 +69,22 @@ def values(text: str) -> list[tuple[int, int]]:
     return out
 
 
+def is_plain(value: str) -> bool:
+    """Whether a value is made of ordinary words and numbers only.  The time grows in proportion to the value."""
+    first, *rest = BETWEEN.split(value)
+    return bool(PLAIN.fullmatch(first) or FIRST_PLAIN.fullmatch(first)) and all(map(PLAIN.fullmatch, rest))
+
+
 def candidates(text: str, found: list[tuple[str, int, int]]) -> tuple[list[tuple[int, int]], list[tuple[int, int]]]:
     """Spans that no finding overlaps, for the network to judge, and values that findings cover in part."""
     apart, partly, done = [], [], 0
-    inside = values(text)
-    for a, b in sorted(inside + [m.span() for m in CANDIDATE.finditer(text)], key=lambda s: (s[0], -s[1])):
-        over = [f for f in found if f[1] < b and a < f[2]]
-        if over:
-            if (a, b) in inside and not any(f[1] <= a and b <= f[2] for f in over):
+    inside = set(values(text))
+    by_start = sorted((a, b) for _, a, b in found)
+    starts = [a for a, _ in by_start]
+    furthest = [0, *accumulate((b for _, b in by_start), max)]  # the last end among the first findings
+    for a, b in sorted([*inside, *(m.span() for m in CANDIDATE.finditer(text))], key=lambda s: (s[0], -s[1])):
+        if furthest[bisect_left(starts, b)] > a:
+            if (a, b) in inside and furthest[bisect_right(starts, a)] < b:
                 partly.append((a, b))
         elif a >= done:  # not inside the candidate before it
             apart.append((a, b))
@@ -204,7 +216,7 @@ def _windows(texts: pa.Array) -> list:
         found = rule_findings(text)
         spans = [(a + m.start(), a + m.end(), 1) for _, a, b in found if (m := CANDIDATE.search(text[a:b]))]
         spans += [(a, b, 0) for a, b in candidates(text, found)[0]
-                  if PLAIN.fullmatch(text[a:b]) and not NAMED.search(text[max(0, a - BEFORE):a])]
+                  if is_plain(text[a:b]) and not NAMED.search(text[max(0, a - BEFORE):a])]
         out.append([{"window": window(text, a, b), "label": y} for a, b, y in spans])
     return [pa.array(out, pa.list_(pa.struct([("window", pa.string()), ("label", pa.int32())])))]
 

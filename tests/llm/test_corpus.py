@@ -6,6 +6,7 @@ import os
 import random
 import re
 import textwrap
+import time
 from collections import Counter
 from itertools import combinations
 
@@ -235,3 +236,15 @@ def test_short_and_partly_covered_passwords(spark):
     clean = secrets.redact_secrets(documents(spark, texts), secrets.train([], [])).orderBy("doc_id").collect()
     assert [r.text for r in clean] == ['x [REDACTED]" y', "set password=[REDACTED] now", "postgres://anna:[REDACTED]@db.local/shop",
                                        "the key [REDACTED] here", *texts[4:]]
+
+
+def test_long_runs_are_scanned_in_proportion_to_their_length():
+    """Made-up values: long dashes before a word, and many hashes in one text."""
+    chance = random.Random(3)
+    hashes = " ".join(f"{chance.getrandbits(128):032x}" for _ in range(100_000))
+    for text in ("k=" + "-" * 10_000 + "HEAD1", "k=" + "_" * 10_000 + "HEAD1", hashes):
+        began = time.monotonic()
+        apart, _ = secrets.candidates(text, secrets.rule_findings(text))
+        assert not any(secrets.is_plain(text[a:b]) for a, b in apart)
+        assert time.monotonic() - began < 20
+    assert secrets.is_plain("Plain words-and 12.5") and not secrets.is_plain("k3y")
