@@ -1,8 +1,8 @@
 """Corpus jobs over a folder of tables.
 
 Each function takes the session and the folder, which holds ``documents``
-(doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and
-``benchmark`` (item_id, text) as Parquet.  Vocabulary files are read from the
+(doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as Parquet.  Vocabulary files are read from the
 folder named by TOKENIZER_DIR.
 """
 
@@ -12,7 +12,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from . import bpe, contamination, language, licenses, quality, secrets, sharding, simhash, token_counts, toxicity
+from . import (bpe, contamination, language, licenses, minhash, quality, secrets, sharding, simhash, spelling, token_counts,
+               toxicity, vector_codes)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,3 +72,18 @@ def count_tokens_by_section(spark: SparkSession, tables_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in every document, by rules and by a character network."""
     return secrets.secret_spans(table(spark, tables_dir, "documents"))
+
+
+def group_similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles, by a MinHash forest."""
+    return minhash.shingle_groups(table(spark, tables_dir, "documents"))
+
+
+def group_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The words of all documents with their near words and common forms."""
+    return spelling.spelling_variants(table(spark, tables_dir, "documents"))
+
+
+def compress_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes of all embeddings from learned codebooks."""
+    return vector_codes.compressed_vectors(table(spark, tables_dir, "embeddings"))
