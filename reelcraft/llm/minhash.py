@@ -205,15 +205,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.first("n_shingles").alias("n")).select(
             F.col("first.doc_id").alias("node"), F.col("first.__text_hash").alias("text_hash"), "__set", "signature",
             (1 + F.col("n") / LONG).alias("load"), F.col("first.doc_id").alias("component")))
-    texts = lambda members: (docs.select(F.col("doc_id").alias("node"), "text", F.xxhash64("text").alias("text_hash"))
-                             .join(sets.join(members.select("node").distinct(), "node", "left_semi").select("node", "text_hash"), ["node", "text_hash"])
-                             .groupBy("node", "text_hash").agg(F.first("text").alias("text")).select("node", "text"))
+    labels = _labels(sets, range(ORDERS))
+    shared = sets.join(labels.join(_open(labels), "region").select("node").distinct(), "node", "left_semi")
+    texts = materialize(docs.select(F.col("doc_id").alias("node"), "text", F.xxhash64("text").alias("text_hash"))
+                        .join(shared.select("node", "text_hash"), ["node", "text_hash"])
+                        .groupBy("node", "text_hash").agg(F.first("text").alias("text")).select("node", "text"))
 
     labels = _labels(sets, range(FIRST_ORDERS))
     near = labels.join(_open(labels), "region").select("node", "component", F.col("region").alias("place"), "label")
-    links = materialize(_links(near, texts(near), words, percent, cut=True))
-    apart = materialize(_blocks(_labels(_with_components(sets, links), range(FIRST_ORDERS, ORDERS))))
-    links = materialize(links.union(_links(apart, texts(apart), words, percent, cut=False)))
+    links = materialize(_links(near, texts, words, percent, cut=True))
+    apart = _blocks(_labels(_with_components(sets, links), range(FIRST_ORDERS, ORDERS)))
+    links = materialize(links.union(_links(apart, texts, words, percent, cut=False)))
     groups = _with_components(sets, links).select("__set", F.col("component").alias("component_id"))
     return (marked.join(groups, "__set", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
             .drop("__set", "__signature", "__text_hash"))
