@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelcraft.operators import (approx, catalog, factors, fold_in, genome, interactions, item_item, pairs, quality,
-                                 recommend, segments, similarity, stats, tags)
+from reelcraft.operators import (approx, audience, catalog, cube, factors, fold_in, genome, influence, interactions, item_item,
+                                 pairs, quality, recommend, segments, similarity, stats, tags, timeline)
 from reelcraft.session import materialize, run_folder
 from reelcraft.sources.tables import read_table, table_path
 
@@ -382,3 +382,40 @@ def extend_model_with_new_ids(spark: SparkSession, tables_dir: str) -> DataFrame
 def user_taste_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved model's users in ten segments of similar taste."""
     return segments.user_taste_segments(_t(spark, tables_dir, "user_factors"))
+
+
+# --- events in time --------------------------------------------------------
+
+def tags_with_prior_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each tag with the rating its user had given last at that moment."""
+    return timeline.tags_with_prior_rating(_t(spark, tables_dir, "tags"), _t(spark, tables_dir, "ratings"))
+
+
+def rating_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each user's sittings: ratings at most half an hour apart."""
+    return timeline.rating_sessions(_t(spark, tables_dir, "ratings"))
+
+
+def rating_shift_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each movie's ratings moved up or down the most, and whether the move is a lasting shift."""
+    checked = quality.validate_ratings(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
+    return timeline.rating_shift_points(checked.where("error IS NULL"))
+
+
+def rating_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings by genre, year and month with every subtotal, as one table for dashboards."""
+    return cube.rating_cube(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies"))
+
+
+# --- audiences and influence -----------------------------------------------
+
+def audience_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users each two genres share in each year, from stored monthly summaries."""
+    folder = run_folder(spark, "audiences")
+    audience.monthly_audiences(_t(spark, tables_dir, "ratings"), _t(spark, tables_dir, "movies")).write.parquet(folder)
+    return audience.audience_overlap(spark.read.parquet(folder), F.year("month"), "year")
+
+
+def movie_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How central each movie is among movies with at least 20 common raters."""
+    return influence.movie_influence(co_rated_movie_pairs(spark, tables_dir), run_folder(spark, "influence"))

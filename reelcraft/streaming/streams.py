@@ -10,6 +10,9 @@ from there without losing or repeating rows:
   watermark, merged into a keyed table,
 * ``start_latest_ratings``: each user's latest rating per movie, merged into
   a keyed table by the de-duplication rule,
+* ``start_tagged_ratings``: a user's rating of a movie joined with the tags they
+  give it around the same time, whichever arrives first,
+* ``start_burst_alerts``: an alert when many users rate a movie in quick succession,
 * ``start_tag_counts``: usage counts of cleaned tags, from a per (tag, user)
   running count kept in the state store.
 """
@@ -23,7 +26,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reelcraft.functions.text import with_tag_norm
 from reelcraft.functions.time import day_of_instant, is_epoch_seconds
+from reelcraft.session import ship_package
 from reelcraft.sources.schemas import RATINGS_SOURCE, TAGS_SOURCE
+from reelcraft.streaming.bursts import burst_alerts
 from reelcraft.streaming.sink import append_winners, read_winners
 
 DAILY_SCHEMA = T.StructType([
@@ -149,3 +154,42 @@ def start_tag_counts(spark: SparkSession, source_dir: str, table_dir: str, check
 def read_tag_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     t = read_winners(spark, table_dir, *TAG_USER_TABLE)
     return t.groupBy("tag_norm").agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_users"))
+
+
+TAG_WINDOW_DAYS = 7
+
+
+def tagged_ratings(ratings: DataFrame, tags: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Pairs of a rating and a tag by one user for one movie, at most seven days apart; works on streams and tables.
+
+    Without ``lateness`` every row waits for partners for good.  With it, a row that comes later
+    than that behind the newest time of its stream is dropped, and state is released once no partner can come.
+    """
+    sides = []
+    for rows, value in ((ratings, "rating"), (tags, "tag")):
+        valid = rows.where(F.col("userId").isNotNull() & F.col("movieId").isNotNull() & F.col(value).isNotNull() & is_epoch_seconds("timestamp"))
+        side = valid.select(F.col("userId").alias(f"{value}_user"), F.col("movieId").alias(f"{value}_movie"), value,
+                            F.col("timestamp").alias(f"{value}_timestamp"), F.timestamp_seconds("timestamp").alias(f"{value}_time"))
+        sides.append(side.withWatermark(f"{value}_time", lateness) if lateness else side)
+    near = F.expr(f"""rating_user = tag_user AND rating_movie = tag_movie
+        AND tag_time >= rating_time - INTERVAL {TAG_WINDOW_DAYS} DAYS AND tag_time <= rating_time + INTERVAL {TAG_WINDOW_DAYS} DAYS""")
+    return sides[0].join(sides[1], near).select(
+        F.col("rating_user").alias("userId"), F.col("rating_movie").alias("movieId"), "rating", "rating_timestamp", "tag", "tag_timestamp")
+
+
+def start_tagged_ratings(spark: SparkSession, ratings_dir: str, tags_dir: str, sink_dir: str, checkpoint_dir: str,
+                         max_files_per_trigger: int | None = None, lateness: str | None = None) -> StreamingQuery:
+    """Append each pair of a rating and a tag once to the Parquet table at ``sink_dir``."""
+    pairs = tagged_ratings(read_file_stream(spark, ratings_dir, RATINGS_SOURCE, max_files_per_trigger),
+                           read_file_stream(spark, tags_dir, TAGS_SOURCE, max_files_per_trigger), lateness)
+    return (pairs.writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint_dir).start(sink_dir))
+
+
+def start_burst_alerts(spark: SparkSession, source_dir: str, sink_dir: str, checkpoint_dir: str,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Append one alert to the table at ``sink_dir`` as soon as a burst has enough users (see ``bursts``)."""
+    ship_package(spark)
+    ratings = read_file_stream(spark, source_dir, RATINGS_SOURCE, max_files_per_trigger)
+    return (burst_alerts(ratings).writeStream.format("parquet").outputMode("append")
+            .option("checkpointLocation", checkpoint_dir).start(sink_dir))

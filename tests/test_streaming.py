@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
+import numpy as np
 from pyspark.sql import functions as F
 
+from reelcraft.operators import timeline
 from reelcraft.sources.schemas import RATINGS_SOURCE, TAGS_SOURCE
 from reelcraft.streaming import streams
+from reelcraft.streaming.bursts import join_runs, runs_of
 from reelcraft.streaming.sink import append_winners, read_winners
 
 # (userId, movieId, rating, timestamp): a late row, a repeat, a re-rating,
@@ -83,3 +87,56 @@ def test_a_batch_written_twice_or_in_part_changes_nothing(spark):
     assert [r[0] for r in first] == [1, 2, 3, 5]
     append_winners(batch, folder, *streams.LATEST_TABLE)
     assert read() == first
+
+
+def test_one_alert_for_each_burst(spark):
+    """Made-up ratings: a late one joins two runs of movie 7, and movie 8 never has enough users."""
+    first = [(u, 7, 1.0, 1000 * u) for u in range(1, 6)] + [(1, 8, 1.0, t) for t in range(0, 9000, 1000)]
+    second = [(u, 7, 1.0, 12_000 + u) for u in range(3)] + first[:3] + [(9, 9, 1.0, None), (None, 7, 1.0, 5)]
+    third = [(5, 7, 1.0, 8500), (6, 7, 2.0, 50_000)] + [(u, 7, 2.0, 50_001) for u in range(5)]
+    folder = tempfile.mkdtemp(prefix="bursts-")
+    _write_batches(spark, [first, second, third], RATINGS_SOURCE, folder)
+    _run(spark, lambda watched: streams.start_burst_alerts(spark, watched, f"{folder}/alerts", f"{folder}/ckpt"), folder, 3)
+    alerts = spark.read.parquet(f"{folder}/alerts")
+    assert sorted(map(tuple, alerts.collect())) == [(7, 1000, 5000), (7, 50_000, 50_001)]
+    final = timeline.rating_bursts(spark.read.schema(RATINGS_SOURCE).parquet(f"{folder}/incoming"))
+    assert sorted(map(tuple, final.collect())) == [(7, 1000, 12_002, 6), (7, 50_000, 50_001, 6)]
+
+
+def test_runs_do_not_depend_on_arrival():
+    chance = random.Random(2)
+    events = [(chance.randrange(60) * 1800, chance.randrange(12)) for _ in range(150)]
+    whole = runs_of(*map(np.array, zip(*events)))
+    for _ in range(20):
+        chance.shuffle(events)
+        runs = []
+        for part in (events[:20], events[20:90], events[90:]):
+            runs, _due = join_runs(runs + runs_of(*map(np.array, zip(*part))))
+        assert [(r.start, r.end, len(r.users)) for r in runs] == [(r.start, r.end, len(r.users)) for r in whole]
+
+
+def test_tags_and_ratings_meet_whichever_comes_first(spark):
+    week = 604_800
+    ratings = [[(1, 10, 4.0, week), (1, 10, 4.0, week), (2, 10, 3.0, 0)], [(3, 11, 2.0, 5 * week), (1, 10, None, 5)]]
+    tags = [[(3, 11, "early", 4 * week), (1, 10, "", 2 * week), (1, 10, "late", 2 * week + 1)], [(1, 10, "before", 9), (2, 10, None, 0), (2, 11, "other", 0)]]
+    folder = tempfile.mkdtemp(prefix="tagged-")
+    for name, batches, schema in (("ratings", ratings, RATINGS_SOURCE), ("tags", tags, TAGS_SOURCE)):
+        os.makedirs(f"{folder}/{name}")
+        _write_batches(spark, batches, schema, f"{folder}/{name}")
+    os.makedirs(f"{folder}/tags/incoming")
+    start = lambda watched: streams.start_tagged_ratings(spark, f"{folder}/ratings/incoming", f"{folder}/tags/incoming", f"{folder}/table", f"{folder}/ckpt")
+    _run(spark, start, f"{folder}/ratings", 2)
+    _run(spark, start, f"{folder}/tags", 2)
+    want = [(1, 10, 4.0, week, "", 2 * week)] * 2 + [(1, 10, 4.0, week, "before", 9)] * 2 + [(3, 11, 2.0, 5 * week, "early", 4 * week)]
+    assert sorted(map(tuple, spark.read.parquet(f"{folder}/table").collect())) == sorted(want)
+    bounded = streams.tagged_ratings(spark.readStream.schema(RATINGS_SOURCE).parquet(f"{folder}/ratings/incoming"),
+                                     spark.readStream.schema(TAGS_SOURCE).parquet(f"{folder}/tags/incoming"), "30 days")
+    query = bounded.writeStream.format("memory").queryName("bounded_pairs").option("checkpointLocation", f"{folder}/ckpt-bounded").start()
+    query.processAllAvailable()
+    assert spark.table("bounded_pairs").count() == len(want)
+    spark.createDataFrame([(8, 8, 1.0, 90 * week)], RATINGS_SOURCE).write.mode("append").parquet(f"{folder}/ratings/incoming")
+    spark.createDataFrame([(9, 9, "x", 90 * week)], TAGS_SOURCE).write.mode("append").parquet(f"{folder}/tags/incoming")
+    query.processAllAvailable()
+    held = sum(o["numRowsTotal"] for o in query.lastProgress["stateOperators"])
+    query.stop()
+    assert held == 2  # the two new rows; all older ones are released
