@@ -2,12 +2,14 @@
 
 A manifest maps each table name to its CSV file.  Loads are independent: one
 failure neither stops nor undoes the others, and the job reports each
-table's outcome as a small DataFrame.
+table's outcome as a small DataFrame.  The reason of a failure is logged.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -29,37 +31,35 @@ LEDGER_SCHEMA = T.StructType([
 ])
 
 
+log = logging.getLogger(__name__)
+
+
 def _location(base: str, table: str) -> str:
     return f"{base.rstrip('/')}/{table}"
 
 
+def _attempt(load: Callable[..., int], spark: SparkSession, csv_path: str, table: str, tables_base: str,
+             table_prefix: str) -> tuple[str, str, int]:
+    """The table's line of the report: loaded with its number of rows, or failed."""
+    _file, schema, multi_line = DATASET_FILES[table]
+    try:
+        return table, "loaded", load(spark, csv_path, table_prefix + table, _location(tables_base, table), schema, multi_line)
+    except Exception as reason:
+        log.error("loading %s from %s failed: %s", table, csv_path, reason)
+        return table, "failed", 0
+
+
 def load_dataset(spark: SparkSession, manifest: dict[str, str], tables_base: str,
                  table_prefix: str = "") -> DataFrame:
     """Append every manifest file to its table and report table, status, rows_added."""
-    report = []
-    for table, csv_path in manifest.items():
-        _file, schema, multi_line = DATASET_FILES[table]
-        try:
-            added = append_load(spark, csv_path, table_prefix + table, _location(tables_base, table),
-                                schema, multi_line)
-            report.append((table, "loaded", added))
-        except Exception:
-            report.append((table, "failed", 0))
+    report = [_attempt(append_load, spark, path, table, tables_base, table_prefix) for table, path in manifest.items()]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
 def reload_dataset(spark: SparkSession, manifest: dict[str, str], tables_base: str,
                    table_prefix: str = "") -> DataFrame:
     """Replace every table by its file's rows; a failed file leaves its table as it was."""
-    report = []
-    for table, csv_path in manifest.items():
-        _file, schema, multi_line = DATASET_FILES[table]
-        try:
-            added = replace_load(spark, csv_path, table_prefix + table, _location(tables_base, table),
-                                 schema, multi_line)
-            report.append((table, "loaded", added))
-        except Exception:
-            report.append((table, "failed", 0))
+    report = [_attempt(replace_load, spark, path, table, tables_base, table_prefix) for table, path in manifest.items()]
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 
@@ -87,16 +87,10 @@ def resume_dataset_load(spark: SparkSession, manifest: dict[str, str], tables_ba
         if table in done:
             report.append((table, "skipped", 0))
             continue
-        _file, schema, multi_line = DATASET_FILES[table]
-        try:
-            added = replace_load(spark, csv_path, table_prefix + table, _location(tables_base, table),
-                                 schema, multi_line)
-        except Exception:
-            report.append((table, "failed", 0))
-            continue
-        entry = [(table, added, dt.datetime.now(dt.timezone.utc))]
-        spark.createDataFrame(entry, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
-        report.append((table, "loaded", added))
+        report.append(_attempt(replace_load, spark, csv_path, table, tables_base, table_prefix))
+        if report[-1][1] == "loaded":
+            entry = [(table, report[-1][2], dt.datetime.now(dt.timezone.utc))]
+            spark.createDataFrame(entry, LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
     return spark.createDataFrame(report, REPORT_SCHEMA)
 
 

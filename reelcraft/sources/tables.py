@@ -33,3 +33,24 @@ def switch_table(rows: DataFrame, table: str, location: str) -> None:
     folder = f"{location.rstrip('/')}-{uuid.uuid4().hex[:12]}"
     rows.write.parquet(folder)
     rows.sparkSession.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+
+
+def replace_folder(rows: DataFrame, folder: str) -> DataFrame:
+    """Put a complete table of ``rows`` in the place of the Parquet table at ``folder``, and return it as read.
+
+    The rows are written beside it first, so a write that fails leaves the old table in service.
+    The old table stays at ``<folder>-before-<id>``.
+    """
+    spark = rows.sparkSession
+    hadoop, run = spark.sparkContext._jvm.org.apache.hadoop.fs, uuid.uuid4().hex[:12]
+    place, new, old = (f"{folder.rstrip('/')}{end}" for end in ("", f"-{run}", f"-before-{run}"))
+    rows.write.parquet(new)
+    files = hadoop.Path(place).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    replaced = files.exists(hadoop.Path(place))
+    if replaced and not files.rename(hadoop.Path(place), hadoop.Path(old)):
+        raise OSError(f"{place} could not be moved aside; the new rows are at {new}")
+    if not files.rename(hadoop.Path(new), hadoop.Path(place)):
+        if replaced:
+            files.rename(hadoop.Path(old), hadoop.Path(place))
+        raise OSError(f"{new} could not be moved to {place}")
+    return spark.read.parquet(place)

@@ -33,6 +33,13 @@ def _report(df):
     return {r["table"]: (r["status"], r["rows_added"]) for r in df.collect()}
 
 
+def test_the_reason_of_a_failure_is_logged(spark, caplog):
+    base = tempfile.mkdtemp(prefix="ds-")
+    manifest = _write(f"{base}/csv", {"genome_tags": "tagId,tag\n1,dark\n\n"})
+    assert _report(dataset.load_dataset(spark, manifest, f"{base}/tables", f"t{uuid.uuid4().hex[:6]}_")) == {"genome_tags": ("failed", 0)}
+    assert "genome_tags" in caplog.text and "blank line" in caplog.text
+
+
 def test_one_failure_does_not_stop_the_others(spark):
     base = tempfile.mkdtemp(prefix="ds-")
     manifest = _write(f"{base}/csv", {**FILES, "links": BAD_LINKS})
