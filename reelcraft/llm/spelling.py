@@ -69,16 +69,17 @@ def _affected(grams: Column, word: Column) -> Column:
 
 def near_words(words: DataFrame, frequent: int = FREQUENT) -> DataFrame:
     """All pairs ``a`` < ``b`` of distinct ``word`` values that one inserted, deleted or replaced character tells apart."""
-    grams = materialize(variable_grams(words, frequent).select(
-        "word", _affected(F.col("grams"), F.col("word")).alias("affected"), F.array_distinct("grams.gram").alias("grams")))
-    rare = grams.select(F.explode("grams").alias("gram")).groupBy("gram").agg(F.count("*").alias("held"))
-    placed = grams.select("word", "affected", F.explode("grams").alias("gram")).join(rare, "gram")
-    rarest = F.slice(F.array_sort(F.collect_list(F.struct("held", "gram"))), 1, F.first("affected") + 1)
-    index = (placed.groupBy("word").agg(rarest.alias("rarest")).join(grams, "word")
-             .select("word", "grams", F.greatest(F.size("grams") - F.col("affected"), F.lit(1)).alias("shared"),
-                     F.explode("rarest.gram").alias("gram")))
+    grams = materialize(variable_grams(words, frequent).withColumn("affected", _affected(F.col("grams"), F.col("word"))))
+    placed = grams.select("word", "affected", F.explode("grams").alias("g")).select("word", "affected", "g.gram", "g.start")
+    held = placed.groupBy("gram").agg(F.count("*").alias("held"))
+    rarest = F.slice(F.array_sort(F.collect_list(F.struct("held", "gram", "start"))), 1, F.first("affected") + 1)
+    texts = F.array_distinct("grams.gram")
+    index = (placed.join(held, "gram").groupBy("word").agg(rarest.alias("rarest")).join(grams, "word")
+             .select("word", texts.alias("grams"), F.greatest(F.size(texts) - F.col("affected"), F.lit(1)).alias("shared"), F.explode("rarest").alias("g"))
+             .select("word", "grams", "shared", "g.gram", "g.start"))
     a, b = index.alias("a"), index.alias("b")
     close = ((F.col("a.gram") == F.col("b.gram")) & (F.col("a.word") < F.col("b.word"))
+             & F.col("a.start").between(F.col("b.start") - 1, F.col("b.start") + 1)
              & (F.abs(F.char_length("a.word") - F.char_length("b.word")) <= 1)
              & (F.size(F.array_intersect("a.grams", "b.grams")) >= F.greatest("a.shared", "b.shared"))
              & (F.levenshtein("a.word", "b.word", 1) == 1))
