@@ -2,8 +2,8 @@
 
 Each function takes the session and the folder, which holds ``documents``
 (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
-``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as Parquet.  Vocabulary files are read from the
-folder named by TOKENIZER_DIR.
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding, label) as
+Parquet.  Vocabulary files are read from the folder named by TOKENIZER_DIR.
 """
 
 from __future__ import annotations
