@@ -100,16 +100,22 @@ def test_near_duplicates_equal_all_pairs(spark):
 
 def test_contamination_equals_all_pairs(spark):
     chance = random.Random(2)
-    items = [sentence(chance, ["ba", "do", "ki", "lu"], n) for n in (5, 9, 14, 30, 59)] + ["too short", None, ""]
+    items = [sentence(chance, ["ba", "do", "ki", "lu"], n) for n in (5, 9, 14, 30, 59, 8)]
+    items += ["What, too short?", "grumpfel", "¿Qué es «esto»?", None, "", "?! --"]
     texts = [sentence(chance, ["ba", "do", "ki", "lu"], n) for n in (3, 100, 3000)] + ODD
     texts += [f"{sentence(chance, ['mo'], 500)} {i} {sentence(chance, ['mo'], 70)}".upper() for i in items[:5]]
     texts.append(" ".join(items[4].split()[3:]))
-    shingles = lambda t: {tuple((t or "").lower().split()[i:i + 5]) for i in range(len((t or "").lower().split()) - 4)}
-    want = {(d, i) for d, t in enumerate(texts) for i, x in enumerate(items)
-            if shingles(x) and len(shingles(x) & shingles(t)) >= 0.8 * len(shingles(x))}
+    texts += [f'he asked:"{i}"--and left' for i in items[:9]] + ["what too tall", "too short", "grumpfels", "qué es\nesto"]
+    words = lambda t: re.findall(r"[^\W_]+", (t or "").lower())
+    shingles = lambda t, n: {tuple(words(t)[i:i + n]) for i in range(len(words(t)) - n + 1)}
+    want = set()
+    for i, x in enumerate(items):
+        parts = shingles(x, min(5, len(words(x)))) if words(x) else set()
+        want |= {(d, i) for d, t in enumerate(texts) if parts and len(parts & shingles(t, min(5, len(words(x))))) >= 0.8 * len(parts)}
     table = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
     found = contamination.find_contamination(documents(spark, texts), table).collect()
-    assert {(r.doc_id, r.item_id) for r in found} == want and len(want) >= 6
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(want) >= 15
+    assert {r.item_words for r in found if r.item_id in (6, 7)} == {3, 1}
     assert contamination.find_contamination(documents(spark, []), table).count() == 0
 
 
