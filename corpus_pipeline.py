@@ -34,8 +34,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    return _without(docs, contamination.find_contamination(docs, table(spark, sf_dir, "benchmark")))
+    """Drop documents that contain a benchmark item of three words or more; shorter ones stand in clean texts by chance."""
+    leaks = contamination.find_contamination(docs, table(spark, sf_dir, "benchmark"))
+    return _without(docs, leaks.where("item_words > 2"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
