@@ -1,21 +1,22 @@
 """Pack documents into shards of near-equal size, equal texts together.
 
-Groups of equal texts are indivisible.  The few large groups are packed one by
-one; the many small ones are first bundled by hash into parcels of bounded
-number.  Best-fit-decreasing packing then places groups and parcels, and the
-smallest shard capacity that suffices is found by bisection.
+Groups of equal texts are indivisible.  Groups of one size are interchangeable, so
+best-fit-decreasing packing needs only the number of groups of each size; Spark
+then deals the groups of a size to the shards that take them.  The smallest shard
+capacity that suffices is found by bisection.
 """
 
 from __future__ import annotations
 
 import random
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelcraft.session import materialize
 
-PARCELS = 16384
+STRETCHES = 1024  # rows numbered together are spread over so many windows
 
 
 class Bins:
@@ -59,68 +60,85 @@ class Bins:
         return node and node[0]
 
 
-def best_fit_decreasing(sizes: dict, capacity: int) -> dict:
-    """Bin number of each item; a new bin opens only when no open one can take the item."""
+def best_fit_decreasing(counts: dict[int, int], capacity: int, most: int | None = None) -> dict[int, list[tuple[int, int]]] | None:
+    """The bins that take the items of each size, and how many each; ``counts`` has the number of items by size.
+
+    A new bin opens only when no open one can take an item; None if more than
+    ``most`` would open.  The tightest bin stays the tightest for further items
+    of the same size, so it takes as many as fit at once."""
     bins, placed, opened = Bins(), {}, 0
-    for item, size in sorted(sizes.items(), key=lambda x: (-x[1], str(x[0]))):
-        remaining, number = bins.take_tightest(size) or (capacity, opened)
-        opened += number == opened
-        placed[item] = number
-        bins.add(remaining - size, number)
+    for size in sorted(counts, reverse=True):
+        left, placed[size] = counts[size], []
+        while left:
+            remaining, number = bins.take_tightest(size) or (capacity, opened)
+            opened += number == opened
+            if most is not None and opened > most:
+                return None
+            taken = min(left, remaining // size)
+            placed[size].append((number, taken))
+            bins.add(remaining - taken * size, number)
+            left -= taken
     return placed
 
 
-def pack(sizes: dict, shards: int) -> dict:
-    """Best-fit-decreasing packing at the smallest capacity found for which ``shards`` bins are enough."""
-    low, high = max([-(-sum(sizes.values()) // shards), *sizes.values(), 1]), sum(sizes.values()) + 1
-    placed = best_fit_decreasing(sizes, high)
-    while low < high:
-        middle = (low + high) // 2
-        trial = best_fit_decreasing(sizes, middle)
-        if max(trial.values(), default=0) < shards:
-            placed, high = trial, middle
-        else:
-            low = middle + 1
+def pack(counts: dict[int, int], shards: int) -> dict[int, list[tuple[int, int]]]:
+    """Best-fit-decreasing packing at the smallest capacity found for which ``shards`` bins are enough.
+
+    An item above the mean of the shards still free gets one to itself, so that
+    the others stay even."""
+    left, alone, total = dict(counts), [], sum(size * n for size, n in counts.items())
+    while left and shards > 1 and (largest := max(left)) * shards > total:
+        shards, total = shards - 1, total - largest
+        alone.append((largest, (shards, 1)))
+        left[largest] -= 1
+        if not left[largest]:
+            del left[largest]
+    low, reach = max(-(-total // shards), 1), 0
+    while (placed := best_fit_decreasing(left, low + reach, shards)) is None:
+        reach = 2 * reach + 1
+    enough, short = low + reach, low + reach // 2
+    while enough - short > 1:
+        middle = (enough + short) // 2
+        trial = best_fit_decreasing(left, middle, shards)
+        placed, enough, short = (placed, enough, middle) if trial is None else (trial, middle, short)
+    for size, taken in alone:
+        placed.setdefault(size, []).append(taken)
     return placed
 
 
-def shard_documents(docs: DataFrame, shards: int = 8, parcels: int = PARCELS) -> DataFrame:
+def numbered(rows: DataFrame, key: str, order: list[str], number: str, plan: DataFrame | None = None) -> DataFrame:
+    """``rows`` with a gapless ``number`` from 0 within each ``key``; a frequent key is numbered in many windows side by side.
+
+    ``plan`` may hold further columns for every key."""
+    rows = rows.withColumn("stretch", F.pmod(F.xxhash64(*order), F.lit(STRETCHES)))
+    before = Window.partitionBy(key).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    first = (rows.groupBy(key, "stretch").count()
+             .select(key, "stretch", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")))
+    within = Window.partitionBy(key, "stretch").orderBy(*order)
+    return (rows.withColumn("turn", F.row_number().over(within) - 1)
+            .join(first if plan is None else first.join(plan, key), [key, "stretch"])
+            .withColumn(number, (F.col("first") + F.col("turn")).cast("bigint")).drop("stretch", "first", "turn"))
+
+
+def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
     """Every row's ``doc_id``, ``size`` (UTF-8 bytes and 1), ``text_crc32``, ``shard`` and ``slot`` within the shard.
 
-    Equal texts, null ones included, go to one shard.  At most ``parcels``
-    parcels and as many groups larger than an average parcel reach the driver.
-    Slots are gapless from 0, in no particular order.
+    Equal texts go to one shard, and so do all null ones.  The driver gets one
+    row for each distinct group size; n of them need at least n * n / 2 bytes of
+    text, so they are few in any corpus.  Slots are gapless from 0, in no
+    particular order.
     """
-    rows = docs.select(
+    rows = materialize(docs.select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
-        F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"), F.coalesce(F.md5("text"), F.lit("")).alias("group"))
-    rows = materialize(rows)
-    groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("size"))
-                         .withColumn("parcel", F.pmod(F.xxhash64("group"), F.lit(parcels))))
-    share = (groups.agg(F.sum("size")).first()[0] or 0) / parcels
-    large = groups["size"] > share
-    single = {r["group"]: r["size"] for r in groups.where(large).collect()}  # fewer than the parcels: each is above the mean
-    bundled = {r["parcel"]: r["n"] for r in groups.where(~large).groupBy("parcel").agg(F.sum("size").alias("n")).collect()}
-    placed = pack(single | bundled, shards)
-    spark = docs.sparkSession
-    own = spark.createDataFrame([(g, placed[g]) for g in single], "group string, own int")
-    common = spark.createDataFrame([(p, placed[p]) for p in bundled], "parcel bigint, common int")
-    # Both tables have at most ``parcels`` rows.
-    rows = (rows.withColumn("parcel", F.pmod(F.xxhash64("group"), F.lit(parcels)))
-            .join(F.broadcast(own), "group", "left").join(F.broadcast(common), "parcel", "left")
-            .select("doc_id", "size", "text_crc32", F.coalesce("own", "common").alias("shard")))
-    return with_slots(rows)
-
-
-def with_slots(rows: DataFrame, stretches: int = 1024) -> DataFrame:
-    """``rows`` with a gapless ``slot`` in each ``shard``; every shard is numbered in many stretches side by side."""
-    rows = rows.withColumn("stretch", F.pmod(F.xxhash64("doc_id", "text_crc32"), F.lit(stretches)))
-    before = Window.partitionBy("shard").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    first = (rows.groupBy("shard", "stretch").count()
-             .select("shard", "stretch", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("first")))
-    within = Window.partitionBy("shard", "stretch").orderBy("doc_id")
-    return (rows.withColumn("turn", F.row_number().over(within) - 1).join(F.broadcast(first), ["shard", "stretch"])
-            .withColumn("slot", (F.col("first") + F.col("turn")).cast("bigint")).drop("stretch", "first", "turn"))
+        F.crc32(F.encode("text", "UTF-8")).alias("text_crc32"), F.coalesce(F.md5("text"), F.lit("")).alias("group")))
+    groups = materialize(rows.groupBy("group").agg(F.sum("size").alias("bytes")))
+    placed = pack({r.bytes: r.n for r in groups.groupBy("bytes").agg(F.count("*").alias("n")).collect()}, shards)
+    plan = docs.sparkSession.createDataFrame(
+        [(size, [b for b, _ in taken], [*accumulate(n for _, n in taken)]) for size, taken in placed.items()],
+        "bytes bigint, bins array<int>, ends array<bigint>")
+    homes = numbered(groups, "bytes", ["group"], "place", plan).select(
+        "group", F.get("bins", F.size(F.filter("ends", lambda end: end <= F.col("place")))).alias("shard"))
+    return numbered(rows.join(homes, "group").drop("group"), "shard", ["doc_id", "text_crc32"], "slot")
 
 
 def balanced_shards(docs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import re
 import textwrap
 import time
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -182,7 +183,26 @@ def test_best_fit_uses_the_tightest_bin():
         free += [100] * (b == len(free))
         free[b] -= size
         want[item] = b
-    assert sharding.best_fit_decreasing(sizes, 100) == want
+    found = sharding.best_fit_decreasing(Counter(sizes.values()), 100)
+    places = lambda item: [b for b, n in found[sizes[item]] for _ in range(n)]
+    for size in set(sizes.values()):
+        same = sorted((i for i in sizes if sizes[i] == size), key=str)
+        assert places(same[0]) == [want[i] for i in same]
+    assert sharding.best_fit_decreasing(Counter(sizes.values()), 100, most=len(free) - 1) is None
+
+
+def test_a_very_large_group_leaves_the_other_shards_even():
+    chance = random.Random(9)
+    counts = Counter([1_000_000, 400_000] + [chance.randint(1, 900) for _ in range(4000)])
+    load = Counter()
+    placed = sharding.pack(counts, 8)
+    for size, taken in placed.items():
+        assert sum(n for _, n in taken) == counts[size]
+        for b, n in taken:
+            load[b] += size * n
+    *even, second, first = sorted(load.values())
+    assert len(load) == 8 and first == 1_000_000 and second == 400_000 and even[-1] - even[0] <= 6
+    assert sharding.pack({}, 8) == {}
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark):
@@ -194,6 +214,8 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
         size[r.shard] += r.size
         slots.setdefault(r.shard, []).append(r.slot)
         assert home.setdefault(texts[r.doc_id] or "", r.shard) == r.shard or not texts[r.doc_id]
+        assert r.size == len((texts[r.doc_id] or "").encode()) + 1
+        assert r.text_crc32 == (None if texts[r.doc_id] is None else zlib.crc32(texts[r.doc_id].encode()))
     assert len(rows) == len(texts) and set(size) == set(range(8))
     assert all(sorted(s) == [*range(len(s))] for s in slots.values())
     assert max(size.values()) < 1.1 * min(size.values())
