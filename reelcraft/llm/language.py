@@ -107,15 +107,18 @@ class ByteNetwork:
         return evidence, np.bincount(owner, size, len(words))
 
 
-def word_bytes(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of all words, and the start, length and word number of each piece to read."""
+def word_bytes(words: pa.Array, piece: int = READ_BYTES, step: int = READ_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all words, and the start, length and word number of each piece to read.
+
+    Words over READ_BYTES are read in pieces of ``piece`` bytes that start ``step`` bytes apart."""
     sizes = np.asarray(pc.binary_length(words), dtype=np.int64)
     codes = np.frombuffer(b"".join(words.cast(pa.binary()).to_pylist()), np.uint8)
-    parts = -(-sizes // READ_BYTES)
+    parts = np.where(sizes > READ_BYTES, 1 - (piece - sizes) // step, np.minimum(1, sizes))
     owner = np.repeat(np.arange(len(words)), parts)
     turn = np.arange(len(owner)) - np.repeat(np.cumsum(parts) - parts, parts)
-    first = (np.cumsum(sizes) - sizes)[owner] + turn * READ_BYTES
-    return codes, first, np.minimum(READ_BYTES, sizes[owner] - turn * READ_BYTES), owner
+    first = (np.cumsum(sizes) - sizes)[owner] + turn * step
+    longest = np.where(sizes > READ_BYTES, piece, READ_BYTES)[owner]
+    return codes, first, np.minimum(longest, sizes[owner] - turn * step), owner
 
 
 def train(texts: list[str], labels: list[str], hidden: int = 12, steps: int = 900, batch: int = 512,

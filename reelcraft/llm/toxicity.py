@@ -5,7 +5,8 @@ characters may lie between the three, at a discount, so an insult still matches
 with characters inserted or left out.  The kernel is approximated by its
 values against a few landmark strings (Nystroem).  A support vector machine is
 trained on labelled sentences whose offending word is not marked: it learns from
-the word it finds most telling in each.
+the word it finds most telling in each.  Letters written apart are also read as one
+word, and very long words in short overlapping windows, so insults don't hide there.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from .annotate import WORD_PIECE_BYTES, annotate, words_of
 from .language import word_bytes
 from .sampling import fold, sample_by_key
 
+WINDOW, STRIDE = 10, 3                                          # very long words are compared in windows of so many bytes
 OPENING = 31                                                    # stands before the first character
 STEPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]        # places of the second and third character
 WEIGHTS = np.array([0.6 ** (last - 2) for _, last in STEPS], np.float32)
@@ -41,9 +44,28 @@ def subsequences(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(found, axis=1), np.repeat(WEIGHTS, n)
 
 
+def units_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """As ``words_of``, with three or more single letters in a row as a further word of the text."""
+    words, index, offsets = words_of(texts)
+    single = np.asarray(pc.and_(pc.equal(pc.utf8_length(words), 1), pc.utf8_is_alpha(words)), dtype=bool)[index]
+    first = np.zeros(len(index) + 1, bool)
+    first[offsets] = True
+    after = np.append(False, single[:-1]) & ~first[:-1]              # the word before belongs to the same run
+    starts = np.flatnonzero(single & ~after)
+    stops = np.flatnonzero(single & ~(np.append(single[1:], False) & ~first[1:])) + 1
+    starts, stops = starts[stops - starts > 2], stops[stops - starts > 2]
+    if not len(starts):
+        return words, index, offsets
+    spelled = pa.array(["".join(words.take(pa.array(index[a:b])).to_pylist()) for a, b in zip(starts, stops, strict=True)],
+                       words.type).dictionary_encode()
+    numbers = len(words) + np.asarray(spelled.indices, dtype=np.int64)
+    return (pa.concat_arrays([words, spelled.dictionary]), np.insert(index, starts, numbers),
+            offsets + np.searchsorted(starts, offsets))
+
+
 def by_length(words: pa.Array, rows: int = 2048):
     """Pieces of the words in blocks of one length: their subsequences, weights and word numbers."""
-    codes, first, size, owner = word_bytes(words)
+    codes, first, size, owner = word_bytes(words, WINDOW, STRIDE)
     for n in np.unique(size):
         same = np.flatnonzero(size == n)
         for some in np.array_split(same, len(same) // rows + 1):
@@ -138,7 +160,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 96, rounds: int =
     """Fit on labelled sentences or longer texts; ``toxic`` is 1 where a text holds an insult somewhere.
 
     Without both labels the machine calls every text clean."""
-    words, index, offsets = words_of(pa.array(texts, pa.string()))
+    words, index, offsets = units_of(pa.array(texts, pa.string()))
     label = np.array(toxic, dtype=np.int64)
     if not len(index) or label.min() == label.max():
         machine = Machine.over(pa.array(["none"]))
@@ -191,7 +213,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 96, rounds: int =
         fitted = _fit(np.c_[features @ whiten, np.ones(len(used))], sign, weight, ridge=1.0)
         machine.support, machine.bias = whiten @ fitted[:-1], float(fitted[-1])
         score = machine.margins(words)
-    _, index, offsets = words_of(pa.array(texts, pa.string()))
+    _, index, offsets = units_of(pa.array(texts, pa.string()))
     worst = two_worst(score, index, offsets, machine.bias)
     worst = np.c_[worst, np.ones(len(worst))]
     for _ in range(25):  # logistic calibration over the texts
@@ -203,7 +225,7 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 96, rounds: int =
 
 def _scorer(machine: Machine):
     def score(texts: pa.Array) -> list:
-        words, index, offsets = words_of(texts)
+        words, index, offsets = units_of(texts)
         value = machine.score(two_worst(machine.margins(words), index, offsets, machine.bias))
         return [value, (value >= 0.5).astype(np.int32)]
 

@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -142,14 +143,24 @@ def test_toxicity_of_held_out_and_altered_insults(spark):
             words[chance.randrange(30)] = chance.choice(["grumpfel", "snorzack"])
         rows.append((" ".join(words), int(i % 3 == 0)))
     machine = toxicity.train([t for t, _ in rows[:200]], [y for _, y in rows[:200]])
-    texts = [t for t, _ in rows[200:]] + ["", None, "baki grump-fel dolu", "lume snorxzack kido"]
+    run = "".join(sentence(chance, ["ba", "do", "ki", "lu", "me"], 14).split())
+    texts = [t for t, _ in rows[200:]] + ["", None, "baki grump-fel dolu", "lume snorxzack kido", "baki g r u m p f e l dolu",
+                                          f"baki {run[:31]}snorzack{run[31:52]} dolu", f"baki {run} dolu", "a b c d lume"]
     found = {r.doc_id: r for r in toxicity.score_toxicity(documents(spark, texts), machine).collect()}
     assert sum(found[i].predicted == y for i, (_, y) in enumerate(rows[200:])) >= 95
-    assert [found[100 + i].predicted for i in range(4)] == [0, 0, 1, 1]
+    assert [found[100 + i].predicted for i in range(8)] == [0, 0, 1, 1, 1, 1, 0, 0]
     clean = toxicity.train(["a b"], [0])
     assert toxicity.score_toxicity(documents(spark, ["a b", None]), clean).where("predicted = 1").count() == 0
 
 
+def test_letters_written_apart_are_read_as_a_word():
+    words, index, offsets = toxicity.units_of(pa.array(["a b c", None, "x y", "z no p q r s", "it é ü ö"]))
+    words = words.to_pylist()
+    found = [[words[i] for i in index[a:b]] for a, b in zip(offsets, offsets[1:])]
+    assert found == [["abc", "a", "b", "c"], [""], ["x", "y"], ["z", "no", "pqrs", "p", "q", "r", "s"], ["it", "éüö", "é", "ü", "ö"]]
+    assert len(toxicity.units_of(pa.array([], pa.string()))[1]) == 0
+
+
 def test_license_notices(spark):
     texts = ["Some text.\nReleased under the MIT License.\nmore", "licensed under the apache license version 2.0",
              "Released under the old tree", "License", *ODD]
