@@ -124,12 +124,17 @@ def _loose(edge: Column, t: Column, least: float) -> Column:
 
 
 def _matches(pairs: Column, t: Column, least: float) -> Column:
-    """Windows that match one template, none overlapping another."""
+    """Windows that match one template, none overlapping another.
+
+    Those for a long template start at steps and wherever its first pair stands, so
+    that texts which adjoin are told apart."""
     n, step = F.size(pairs), t["step"]
     shared = lambda start, length: F.size(F.array_intersect(t["pairs"], F.slice(pairs, start, length)))
-    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.lit(1), n), step), lambda a: shared(a, t["widest"]) >= t["needed"])
+    grid = F.sequence(F.lit(1), F.greatest(F.lit(1), n), step)
+    opening = F.filter(F.transform(pairs, lambda p, i: F.when(p == t["pairs"][0], i + 1)), lambda i: i.isNotNull())
+    starts = F.filter(F.when(step > 1, F.array_union(grid, opening)).otherwise(grid), lambda a: shared(a, t["widest"]) >= t["needed"])
     windows = F.flatten(F.transform(starts, lambda a: F.transform(
-        F.array_distinct(F.transform(F.sequence(t["needed"], t["widest"], step), lambda size: F.least(a + size, n + 1))),
+        F.array_distinct(F.transform(F.array_append(F.sequence(t["needed"], t["widest"], step), t["length"]), lambda size: F.least(a + size, n + 1))),
         lambda end: _window(pairs, t, a, end))))
     by_score = lambda a, b: F.when(a["score"] > b["score"], -1).when(a["score"] < b["score"], 1).otherwise(b["back"] - a["back"])
     best = _let(F.array_sort(F.filter(windows, lambda w: w["score"] >= t["floor"]), by_score), _apart)
@@ -163,6 +168,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] | None = None,
         widest = math.ceil(len(r.pairs) * (2 - least) / least) + 2 * (step - 1)
         telling |= telling_words(r.words, len(distinct) - needed, telling)
         values = {"license": F.lit(r.license), "needed": F.lit(needed), "widest": F.lit(widest), "step": F.lit(step),
+                  "length": F.lit(len(r.pairs)),
                   "floor": F.lit(least if step == 1 else 0.9 * least),
                   "pairs": F.split(F.lit(" ".join(map(str, distinct))), " ").cast("array<int>")}
         templates.append(F.struct(*[v.alias(k) for k, v in values.items()]))

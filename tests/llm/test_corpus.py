@@ -184,6 +184,12 @@ def test_licenses_across_and_inside_lines(spark):
                              (5, 0, "BSD-2-Clause"), (5, second, "BSD-3-Clause")]
 
 
+def test_adjoining_licenses_are_all_found(spark):
+    whole = dict(licenses.full_texts())
+    found = licenses.find_licenses(documents(spark, [(whole["MIT"] + "\n") * 50, whole["ISC"] + whole["MIT"] + whole["ISC"]])).collect()
+    assert Counter((r.doc_id, r.license) for r in found) == {(0, "MIT"): 50, (1, "ISC"): 2, (1, "MIT"): 1}
+
+
 def test_best_fit_uses_the_tightest_bin():
     chance = random.Random(5)
     sizes = {i: chance.randint(1, 60) for i in range(400)}
