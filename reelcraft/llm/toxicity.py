@@ -25,10 +25,12 @@ from .language import word_bytes
 from .sampling import fold, sample_by_key
 
 WINDOW, STRIDE = 10, 3                                          # very long words are compared in windows of so many bytes
-OPENING = 31                                                    # stands before the first character
+OPENING = 63                                                    # stands before the first character
 STEPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]        # places of the second and third character
 WEIGHTS = np.array([0.6 ** (last - 2) for _, last in STEPS], np.float32)
-CODES = np.array([b - 96 if 97 <= b <= 122 else 27 + b % 4 if b > 127 else 0 for b in range(256)], np.int32)  # 0: a gap
+# Letters, then the bytes of other scripts, which keep nearly all of their letters apart; 0 is a gap.
+CODES = np.array([b - 96 if 97 <= b <= 122 else 27 + b % 36 if b > 127 else 0 for b in range(256)], np.int32)
+KEYS = 1 << 18                                                  # three codes of six bits
 
 
 def subsequences(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,7 +42,7 @@ def subsequences(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     found = []
     for second, third in STEPS:
         a, b, c = padded[:, :n], padded[:, second:n + second], padded[:, third:n + third]
-        found.append(np.where((a > 0) & (b > 0) & (c > 0), a << 10 | b << 5 | c, 0))
+        found.append(np.where((a > 0) & (b > 0) & (c > 0), a << 12 | b << 6 | c, 0))
     return np.concatenate(found, axis=1), np.repeat(WEIGHTS, n)
 
 
@@ -84,14 +86,14 @@ class Machine:
 
     @classmethod
     def over(cls, landmarks: pa.Array) -> Machine:
-        table = np.zeros((1 << 15, len(landmarks)), np.float32)
+        table = np.zeros((KEYS, len(landmarks)), np.float32)
         for found, weights, owner in by_length(landmarks):
             for keys, i in zip(found, owner, strict=True):
                 np.add.at(table[:, i], keys, weights)
         table[0] = 0
         table /= np.maximum(1e-6, np.sqrt((table ** 2).sum(axis=0)))
         used = np.flatnonzero(table.any(axis=1))
-        row = np.zeros(1 << 15, np.int32)
+        row = np.zeros(KEYS, np.int32)
         row[used] = np.arange(1, len(used) + 1)
         return cls(row, np.concatenate([np.zeros_like(table[:1]), table[used]]), np.zeros(len(landmarks)), -1.0, np.zeros(3))
 
@@ -171,10 +173,10 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 96, rounds: int =
     chance = np.random.default_rng(seed)
     # How much more often each subsequence occurs in toxic texts: the first guess at telling words.
     seen = [np.bincount(index[label[text] == k], minlength=len(words)) for k in (0, 1)]
-    counts = np.zeros((2, 1 << 15))
+    counts = np.zeros((2, KEYS))
     for found, _, owner in by_length(words):
         for k in (0, 1):
-            counts[k] += np.bincount(found.ravel(), np.repeat(seen[k][owner], found.shape[1]), 1 << 15)
+            counts[k] += np.bincount(found.ravel(), np.repeat(seen[k][owner], found.shape[1]), KEYS)
     rate = (counts + 2) / (counts.sum(axis=1, keepdims=True) + 2)
     telling = np.log(rate[1] / rate[0])
     telling[0] = 0

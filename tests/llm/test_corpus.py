@@ -153,6 +153,19 @@ def test_toxicity_of_held_out_and_altered_insults(spark):
     assert toxicity.score_toxicity(documents(spark, ["a b", None]), clean).where("predicted = 1").count() == 0
 
 
+def test_toxicity_in_another_script(spark):
+    chance = random.Random(10)
+    rows = []
+    for i in range(300):  # the insults are made up for the test
+        words = sentence(chance, ["ба", "до", "ки", "лу", "ме", "жи", "хо"], 30).split()
+        if i % 3 == 0:
+            words[chance.randrange(30)] = chance.choice(["грумпфель", "снорцак"])
+        rows.append((" ".join(words), int(i % 3 == 0)))
+    machine = toxicity.train([t for t, _ in rows[:200]], [y for _, y in rows[:200]])
+    found = {r.doc_id: r for r in toxicity.score_toxicity(documents(spark, [t for t, _ in rows[200:]]), machine).collect()}
+    assert sum(found[i].predicted == y for i, (_, y) in enumerate(rows[200:])) >= 95
+
+
 def test_letters_written_apart_are_read_as_a_word():
     words, index, offsets = toxicity.units_of(pa.array(["a b c", None, "x y", "z no p q r s", "it é ü ö"]))
     words = words.to_pylist()
