@@ -24,7 +24,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelcraft.operators.topk import item_rows, query_rows, search_groups
+from reelcraft.operators.topk import CHUNK_ENTRIES, item_rows, query_rows, search_groups
 from reelcraft.session import materialize
 
 
@@ -40,16 +40,20 @@ def cluster_items(items: DataFrame, n_clusters: int, normalize: bool, seed: int
     return model.transform(data).select("iid", "vec", "v", "cluster")
 
 
-def cluster_bounds(vecs: np.ndarray, maxima: np.ndarray, sizes: np.ndarray, share: float, enough: int) -> np.ndarray:
-    """Upper bound of every query's scores in every cluster, -inf for clusters it does not visit.
+def cluster_visits(vecs: np.ndarray, maxima: np.ndarray, sizes: np.ndarray, share: float, enough: int):
+    """Tells for a cluster which queries visit it.
 
-    A query visits ``share`` of the clusters, by falling bound, and more until they hold ``enough`` items."""
-    bounds = vecs @ maxima.T
-    order = np.argsort(-bounds, axis=1, kind="stable")
-    before = np.cumsum(sizes[order], axis=1) - sizes[order]
-    left_out = (np.arange(len(sizes)) >= share * len(sizes)) & (before >= enough)
-    np.put_along_axis(bounds, order, np.where(left_out, -np.inf, np.take_along_axis(bounds, order, 1)), 1)
-    return bounds
+    A query visits ``share`` of the clusters, by falling upper bound of its scores there, and more until they
+    hold ``enough`` items.  Only the lowest bound that it visits is kept of each query."""
+    lowest = np.empty(len(vecs))
+    for rows in np.array_split(np.arange(len(vecs)), len(vecs) * len(sizes) // CHUNK_ENTRIES + 1):
+        bounds = vecs[rows] @ maxima.T
+        order = np.argsort(-bounds, axis=1, kind="stable")
+        before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        visited = (np.arange(len(sizes)) < share * len(sizes)) | (before < enough)
+        last = np.take_along_axis(order, visited.sum(axis=1, keepdims=True) - 1, 1)
+        lowest[rows] = np.take_along_axis(bounds, last, 1)[:, 0] * (1 - 1e-12)
+    return lambda cluster: vecs @ maxima[cluster] >= lowest
 
 
 def approx_top_k_by_dot(queries: DataFrame, items: DataFrame, k: int, *, query_id: str = "id",
@@ -75,5 +79,4 @@ def approx_top_k_by_dot(queries: DataFrame, items: DataFrame, k: int, *, query_i
     for row in summary:
         sizes[row["cluster"]], maxima[row["cluster"]] = row["n"], row["top"].toArray()
     shared = queries.sparkSession.sparkContext.broadcast((maxima, sizes))
-    return search_groups(asked, clustered, k, n_clusters=n,
-                         bound=lambda vecs: cluster_bounds(vecs, *shared.value, probe_share, 4 * k + 1), **found)
+    return search_groups(asked, clustered, k, visits=lambda vecs: cluster_visits(vecs, *shared.value, probe_share, 4 * k + 1), **found)

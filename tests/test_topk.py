@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from reelcraft.operators.ann import approx_top_k_by_dot
-from reelcraft.operators.topk import top_k_by_dot, top_k_rows
+from reelcraft.operators.topk import _Held, top_k_by_dot, top_k_rows
 
 
 def _brute(q, it, k, exclude_self=False, normalize=False, exclude=None):
@@ -110,3 +111,25 @@ def test_no_items_gives_no_rows(spark):
     assert top_k_by_dot(q, empty, 3, normalize=True).count() == 0
     nested = top_k_by_dot(q, spark.createDataFrame([], "id long, features array<float>"), 3, nested=True).collect()
     assert [list(r["items"]) for r in nested] == [[]]
+
+
+def test_few_pairs_are_scored_and_none_is_missed(monkeypatch):
+    rng = np.random.default_rng(13)
+    users, items = (np.abs(rng.normal(size=(n, 5))) for n in (2_000, 20_000))
+    items[10_000:10_050] = items[:50]  # copies under larger ids, which lose
+    scored = []
+    score = _Held._score
+    monkeypatch.setattr(_Held, "_score", lambda held, some, ids, vecs: (scored.append(len(some) * len(ids)), score(held, some, ids, vecs)))
+    held = _Held(pd.DataFrame({"id": np.arange(2_000), "vec": list(users), "exclude": None}), 10, False, False)
+    for part in np.array_split(np.argsort(-np.linalg.norm(items, axis=1)), 4):
+        held.offer(0, part, items[part])
+    want = np.array([np.lexsort((np.arange(20_000), -s))[:10] for s in users @ items.T])
+    assert (held.items[np.argsort(held.ids)] == want).all()
+    assert sum(scored) < 0.25 * 2_000 * 20_000
+
+
+def test_negative_and_missing_components(spark):
+    rng = np.random.default_rng(17)
+    q, it = ([(i, [x - 0.5 for x in v]) for i, v in _rows(rng, n, 4)] for n in (700, 300))
+    got = _as_dict(top_k_by_dot(_frame(spark, [*q, (900, [None, 1.0, 1.0, 1.0])]), _frame(spark, [*it, (901, [None, 9.0, 9.0, 9.0])]), 5))
+    _same(got, _brute(q, it, 5))
