@@ -78,5 +78,10 @@ def approx_top_k_by_dot(queries: DataFrame, items: DataFrame, k: int, *, query_i
     sizes, maxima = np.zeros(n, dtype=np.int64), np.zeros((n, len(summary[0]["top"]) if summary else 0))
     for row in summary:
         sizes[row["cluster"]], maxima[row["cluster"]] = row["n"], row["top"].toArray()
+    # Clusters with long vectors are searched first: after them, most queries can leave out most items of the others.
+    first = np.argsort(-np.linalg.norm(maxima, axis=1), kind="stable")
+    sizes, maxima = sizes[first], maxima[first]
+    place = F.array(*[F.lit(int(i)) for i in np.argsort(first)])
+    clustered = clustered.withColumn("cluster", place[F.col("cluster")])
     shared = queries.sparkSession.sparkContext.broadcast((maxima, sizes))
     return search_groups(asked, clustered, k, visits=lambda vecs: cluster_visits(vecs, *shared.value, probe_share, 4 * k + 1), **found)
