@@ -9,8 +9,10 @@ import pytest
 
 from reelcraft.operators.als import load_model
 from reelcraft.operators.fold_in import extend_factors, nonnegative_solutions
+from reelcraft.operators.item_item import item_item_recommendations
 from reelcraft.operators.segments import user_taste_segments
 from reelcraft.plans.train import tune_and_save
+from reelcraft.session import release_unused
 
 
 def exhaustive(gram: np.ndarray, target: np.ndarray) -> np.ndarray:
@@ -47,6 +49,18 @@ def test_new_ids_get_vectors_and_saved_ones_stay(spark):
     np.testing.assert_allclose(new_users[3], exhaustive(y.T @ y + 0.3 * np.eye(2), y.T @ r), rtol=1e-5)
 
 
+def test_new_users_get_movies_without_a_row_for_each_candidate(spark):
+    """Users 1 to 6 rated movies 1 to 4 in part; 5 and 6 are new, and 6 has seen everything."""
+    rated = {1: (1, 2, 3), 2: (1, 2, 3), 3: (1, 2), 4: (1, 4), 5: (1, 9), 6: (1, 2, 3, 4)}
+    ratings = spark.createDataFrame([(u, m) for u, movies in rated.items() for m in movies] + [(5, None), (5, 1)], "userId long, movieId long")
+    known = spark.createDataFrame([(u,) for u in range(1, 5)], "id long")
+    for group_ratings in (100, 1):
+        got = item_item_recommendations(ratings, known, k=2, min_users=2, group_ratings=group_ratings)
+        assert {(r.userId, r.movieId_recommended): round(r.score, 5) for r in got.collect()} == {
+            (5, 2): round(4 / 24 ** 0.5, 5), (5, 3): round(3 / 18 ** 0.5, 5)}
+        assert "Window" not in got._jdf.queryExecution().toString()
+
+
 def test_segments_find_separate_groups(spark):
     chance = np.random.default_rng(1)
     rows = [(g * 100 + i, [float(x) for x in 5 * g + chance.random(2) / 10]) for g in range(4) for i in range(30)]
@@ -71,3 +85,13 @@ def test_tuning_marks_and_saves_the_best(spark, tmp_path):
     assert len(got) == 4 and len({r.n_scored for r in got}) == 1 and len(best) == 1
     assert best[0].rmse == min(r.rmse for r in got)
     assert load_model(str(tmp_path / "model")).rank == best[0].rank
+
+
+def test_tuning_lets_go_of_earlier_models(spark, tmp_path):
+    rows = [(u, i, float(1 + (u * i) % 5)) for u in range(20) for i in range(10)]
+    ratings = spark.createDataFrame(rows, "userId long, movieId long, rating double")
+    release_unused(spark)
+    stored = lambda: len(spark.sparkContext._jsc.getPersistentRDDs())
+    before = stored()
+    tune_and_save(ratings, str(tmp_path / "model"), ranks=(2,), reg_params=(0.01, 0.1, 1.0, 2.0))
+    assert stored() - before <= 4  # the two factor tables of the last models at most, not those of all five
