@@ -129,6 +129,9 @@ def test_tags_and_ratings_meet_whichever_comes_first(spark):
     _run(spark, start, f"{folder}/tags", 2)
     want = [(1, 10, 4.0, week, "", 2 * week)] * 2 + [(1, 10, 4.0, week, "before", 9)] * 2 + [(3, 11, 2.0, 5 * week, "early", 4 * week)]
     assert sorted(map(tuple, spark.read.parquet(f"{folder}/table").collect())) == sorted(want)
+    with open(f"{folder}/ckpt/offsets/0") as saved:
+        assert "RocksDBStateStoreProvider" in saved.read()  # waiting rows may outgrow memory
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     bounded = streams.tagged_ratings(spark.readStream.schema(RATINGS_SOURCE).parquet(f"{folder}/ratings/incoming"),
                                      spark.readStream.schema(TAGS_SOURCE).parquet(f"{folder}/tags/incoming"), "30 days")
     query = bounded.writeStream.format("memory").queryName("bounded_pairs").option("checkpointLocation", f"{folder}/ckpt-bounded").start()
