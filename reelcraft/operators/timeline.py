@@ -1,8 +1,8 @@
 """Questions about the order of events in time: the last rating before a tag, sittings, and lasting shifts.
 
-All of them need running values over one user's or one movie's history.  A
-history may be very long, so it is cut into days: days are summed up first, and each day
-then continues from the sum of the earlier ones.  No task ever holds a whole history.
+All of them need running values over one user's or one movie's history.  The rows are
+dealt once, by user or movie.  A very long history is cut into days: days are summed up first, and
+each then continues from the sum of the earlier ones, so no task holds such a history.
 """
 
 from __future__ import annotations
@@ -15,26 +15,36 @@ from reelcraft.functions.time import SECONDS_PER_DAY, is_epoch_seconds
 SESSION_GAP = 1800
 SHIFT_STRENGTH = 5.0
 BURST_GAP, BURST_USERS = 3600, 5
+LONG_HISTORY = 500_000    # rows from which on a history is cut into days, and about as many go to a task
+UNCUT = -1 << 40          # the part of all rows in a shorter history; no day has this number
 
 
-def running(moments: DataFrame, key: str, columns: list[str], how: str, before: bool = False) -> DataFrame:
-    """``moments`` with ``<column>_so_far``: the ``max`` or ``sum`` over the key's moments up to this one.
+def in_parts(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``part``, the day in a very long history of ``key``, dealt by both."""
+    long = rows.groupBy(key).agg(F.count("*").alias("held")).where(F.col("held") >= LONG_HISTORY)
+    day = F.when(F.col("held").isNotNull(), F.floor(F.col("timestamp") / SECONDS_PER_DAY))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // LONG_HISTORY)
+    return (rows.join(F.broadcast(long), key, "left")
+            .select(*rows.columns, F.coalesce(day, F.lit(UNCUT)).alias("part")).repartition(tasks, key, "part"))
 
-    ``moments`` has one row per key and ``timestamp``.  With ``before``, the moment itself does not count.
+
+def running(dealt: DataFrame, key: str, columns: list[str], how: str, before: bool = False) -> DataFrame:
+    """``dealt`` with ``<column>_so_far``: the ``max`` or ``sum`` over the key's rows up to the row's second.
+
+    ``dealt`` comes from ``in_parts``.  With ``before``, rows of the same second do not count.
     """
     total = {"max": F.max, "sum": F.sum}[how]
-    dated = moments.withColumn("day", F.floor(F.col("timestamp") / SECONDS_PER_DAY))
-    earlier = Window.partitionBy(key).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (dated.groupBy(key, "day").agg(*[total(c).alias(c) for c in columns])
-               .select(key, "day", *[total(c).over(earlier).alias(f"{c}_earlier") for c in columns]))
-    in_day = Window.partitionBy(key, "day").orderBy("timestamp").rowsBetween(Window.unboundedPreceding, -1 if before else 0)
+    earlier = Window.partitionBy(key).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (dealt.where(F.col("part") != UNCUT).groupBy(key, "part").agg(*[total(c).alias(c) for c in columns])
+               .select(key, "part", *[total(c).over(earlier).alias(f"{c}_earlier") for c in columns]))
+    in_part = Window.partitionBy(key, "part").orderBy("timestamp").rangeBetween(Window.unboundedPreceding, -1 if before else 0)
 
     def so_far(c: str) -> Column:
-        parts = total(c).over(in_day), F.col(f"{c}_earlier")
+        parts = total(c).over(in_part), F.col(f"{c}_earlier")
         joined = F.greatest(*parts) if how == "max" else F.coalesce(parts[0], F.lit(0)) + F.coalesce(parts[1], F.lit(0))
         return joined.alias(f"{c}_so_far")
 
-    return dated.join(carried, [key, "day"]).select(*moments.columns, *map(so_far, columns))
+    return dealt.join(carried, [key, "part"], "left").select(*dealt.columns, *map(so_far, columns))
 
 
 def tags_with_prior_rating(tags: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -45,12 +55,11 @@ def tags_with_prior_rating(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     """
     rated = ratings.where(" AND ".join(f"{c} IS NOT NULL" for c in ("userId", "movieId", "rating", "timestamp")))
     given = rated.select("userId", "timestamp", F.struct("timestamp", "movieId", "rating").alias("last"))
-    tagged = tags.where("timestamp IS NOT NULL").select("userId", "timestamp", F.lit(None).cast(given.schema["last"].dataType).alias("last"))
-    moments = given.union(tagged).groupBy("userId", "timestamp").agg(F.max("last").alias("last"))
-    last = running(moments, "userId", ["last"], "max").select("userId", "timestamp", F.col("last_so_far").alias("prior"))
-    return tags.join(last, ["userId", "timestamp"], "left").select(
-        "userId", "movieId", "tag", "timestamp", F.col("prior.movieId").alias("prior_movieId"),
-        F.col("prior.rating").alias("prior_rating"), F.col("prior.timestamp").alias("prior_timestamp"))
+    tagged = tags.select("userId", "timestamp", F.struct("movieId", "tag").alias("tagged"))
+    both = in_parts(given.unionByName(tagged, allowMissingColumns=True), "userId")
+    return running(both, "userId", ["last"], "max").where("tagged IS NOT NULL").select(
+        "userId", "tagged.movieId", "tagged.tag", "timestamp", F.col("last_so_far.movieId").alias("prior_movieId"),
+        F.col("last_so_far.rating").alias("prior_rating"), F.col("last_so_far.timestamp").alias("prior_timestamp"))
 
 
 TAGS_WITH_PRIOR_RATING_SQL = """
@@ -65,21 +74,20 @@ FROM tags t ASOF LEFT JOIN r ON t.userId = r.userId AND t.timestamp >= r.timesta
 
 
 def in_runs(rated: DataFrame, key: str, gap: int) -> DataFrame:
-    """``rated`` with ``started_at``: the first time of the row's run, in which each of the key's rows
-    comes at most ``gap`` seconds after the one before."""
-    moments = rated.select(key, "timestamp").distinct().withColumn("at", F.col("timestamp"))
+    """Distinct rows of ``rated`` with ``started_at``: the first time of the row's run, in which each of the
+    key's rows comes at most ``gap`` seconds after the one before."""
+    dealt = in_parts(rated, key).distinct().withColumn("at", F.col("timestamp"))
     pause = F.col("timestamp") - F.col("at_so_far")
-    begun = (running(moments, key, ["at"], "max", before=True)
-             .select(key, "timestamp", F.when(pause.isNull() | (pause > gap), F.col("timestamp")).alias("began")))
-    placed = running(begun, key, ["began"], "max").select(key, "timestamp", F.col("began_so_far").alias("started_at"))
-    return rated.join(placed, [key, "timestamp"])
+    begun = (running(dealt, key, ["at"], "max", before=True)
+             .select(*rated.columns, "part", F.when(pause.isNull() | (pause > gap), F.col("timestamp")).alias("began")))
+    return running(begun, key, ["began"], "max").select(*rated.columns, F.col("began_so_far").alias("started_at"))
 
 
 def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
     """Sittings of each user: runs of ratings in which each comes at most ``gap`` seconds after the one before.
 
     Rows without a plausible time do not count, and equal rows count once."""
-    rated = ratings.where(is_epoch_seconds("timestamp")).select("userId", "movieId", "rating", "timestamp").distinct()
+    rated = ratings.where(F.col("userId").isNotNull() & is_epoch_seconds("timestamp")).select("userId", "movieId", "rating", "timestamp")
     return in_runs(rated, "userId", gap).groupBy("userId", "started_at").agg(
         F.max("timestamp").alias("ended_at"), F.count("*").alias("n_ratings"), F.count_distinct("movieId").alias("n_movies"))
 
@@ -98,7 +106,7 @@ FROM s GROUP BY userId, session
 def rating_bursts(ratings: DataFrame, gap: int = BURST_GAP, enough: int = BURST_USERS) -> DataFrame:
     """Runs of a movie's ratings, each at most ``gap`` seconds after the one before, by at least ``enough`` users."""
     known = F.col("userId").isNotNull() & F.col("movieId").isNotNull() & is_epoch_seconds("timestamp")
-    rated = ratings.where(known).select("userId", "movieId", "timestamp").distinct()
+    rated = ratings.where(known).select("userId", "movieId", "timestamp")
     return in_runs(rated, "movieId", gap).groupBy("movieId", "started_at").agg(
         F.max("timestamp").alias("ended_at"), F.count_distinct("userId").alias("n_users")).where(F.col("n_users") >= enough)
 
@@ -121,20 +129,22 @@ def rating_shift_points(valid: DataFrame, shift_strength: float = SHIFT_STRENGTH
     means in standard deviations, weighted by the sizes of both parts, and ``is_shift`` tells
     whether it reaches ``shift_strength``.  Movies whose ratings or times are all equal have no row.
     """
-    rated = valid.select("userId", "movieId", "rating", "timestamp").distinct()
-    moments = rated.groupBy("movieId", "timestamp").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
+    rated = in_parts(valid.select("userId", "movieId", "rating", "timestamp"), "movieId").distinct()
+    moments = rated.groupBy("movieId", "part", "timestamp").agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
     whole = rated.groupBy("movieId").agg(F.count("*").alias("n_all"), F.sum("rating").alias("total_all"), F.stddev_pop("rating").alias("spread"),
                                          (F.min("rating") != F.max("rating")).alias("varied")).where("varied")
-    parts = running(moments, "movieId", ["n", "total"], "sum", before=True).where("n_so_far > 0").join(whole, "movieId").select(
-        "movieId", "timestamp", F.col("n_so_far").alias("n_before"), (F.col("n_all") - F.col("n_so_far")).alias("n_after"), "n_all", "spread",
+    around = rated.select("movieId", "part").distinct().join(whole, "movieId")  # few rows, unlike the moments
+    parts = running(moments, "movieId", ["n", "total"], "sum", before=True).where("n_so_far > 0").join(around, ["movieId", "part"]).select(
+        "movieId", "part", "timestamp", F.col("n_so_far").alias("n_before"), (F.col("n_all") - F.col("n_so_far")).alias("n_after"), "n_all", "spread",
         (F.col("total_so_far") / F.col("n_so_far")).alias("mean_before"),
         ((F.col("total_all") - F.col("total_so_far")) / (F.col("n_all") - F.col("n_so_far"))).alias("mean_after"))
     weight = F.sqrt(F.col("n_before").cast("double") * F.col("n_after") / F.col("n_all"))
-    splits = parts.withColumn("strength", F.abs(F.col("mean_after") - F.col("mean_before")) * weight / F.col("spread"))
-    best = splits.groupBy("movieId").agg(F.max("strength").alias("most"))
+    best = parts.withColumn("strength", F.abs(F.col("mean_after") - F.col("mean_before")) * weight / F.col("spread"))
+    for scope in (("movieId", "part"), ("movieId",)):  # only the best of each part are compared across parts
+        best = (best.withColumn("most", F.max("strength").over(Window.partitionBy(*scope)))
+                .where(F.col("strength") >= F.col("most") * (1 - 1e-9)))
     figures = ("n_before", "n_after", "mean_before", "mean_after", "strength")
-    first = (splits.join(best, "movieId").where(F.col("strength") >= F.col("most") * (1 - 1e-9))
-             .groupBy("movieId").agg(F.min(F.struct("timestamp", *figures)).alias("s")))
+    first = best.groupBy("movieId").agg(F.min(F.struct("timestamp", *figures)).alias("s"))
     return first.select("movieId", F.col("s.timestamp").alias("shift_at"), *[f"s.{c}" for c in figures],
                         (F.col("s.strength") >= shift_strength).alias("is_shift"))
 

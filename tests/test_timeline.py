@@ -69,3 +69,21 @@ def test_planted_shifts_are_found(spark):
 def test_bursts_match_reference_sql(spark, tables, request):
     folder = request.getfixturevalue(tables)
     assert_same(timeline.rating_bursts(read_table(spark, folder, "ratings")), duck(folder), timeline.RATING_BURSTS_SQL)
+
+
+@pytest.mark.parametrize("longest", [1, 40, 10**6])
+def test_long_histories_are_cut_into_days_without_a_trace(spark, monkeypatch, longest):
+    monkeypatch.setattr(timeline, "LONG_HISTORY", longest)
+    test_sessions_equal_a_plain_loop(spark)
+    test_prior_rating_equals_a_search(spark)
+    test_planted_shifts_are_found(spark)
+
+
+@pytest.mark.parametrize("job", ["sessions", "prior ratings", "shifts"])
+def test_rows_are_not_dealt_again_by_their_time(spark, job):
+    ratings = spark.createDataFrame(_history(20, 400, 4), RATINGS)
+    tags = ratings.selectExpr("userId", "movieId", "'x' AS tag", "timestamp")
+    result = {"sessions": lambda: timeline.rating_sessions(ratings), "shifts": lambda: timeline.rating_shift_points(ratings),
+              "prior ratings": lambda: timeline.tags_with_prior_rating(tags, ratings)}[job]()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "timestamp" in line]
