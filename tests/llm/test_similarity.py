@@ -158,3 +158,20 @@ def test_jobs_read_their_tables(spark, odd):
     assert jobs.group_similar_texts(spark, odd).columns == ["doc_id", "n_shingles", "component_id", "kept"]
     assert jobs.group_spelling_variants(spark, odd).columns == ["word", "form", "root", "n", "n_near", "form_n"]
     assert jobs.compress_vectors(spark, odd).columns == ["vec_id", "code", "error", "label_error", "codebooks_sha256"]
+
+
+def test_grams_are_as_short_as_they_can_be_without_being_frequent(spark):
+    texts = ["letters", "lettered", "letting", "settler", "battery", "flatter", "kettles"]
+    padded = {w: f"^{w}$" for w in texts}
+    found = Counter(p[i:i + n] for p in padded.values() for i in range(len(p) - 1) for n in range(2, min(6, len(p) - i) + 1))
+    want = set()
+    for word, p in padded.items():
+        for i in range(len(p) - 1):
+            lengths = range(2, min(6, len(p) - i) + 1)
+            n = next((n for n in lengths if found[p[i:i + n]] < 3), lengths[-1])
+            want.add((word, i, i + n, p[i:i + n]))
+    grams = spelling.variable_grams(spark.createDataFrame([(w,) for w in texts], "word string"), frequent=3)
+    assert {tuple(r) for r in grams.selectExpr("word", "inline(grams)").collect()} == want
+    # The words themselves do not travel with every piece that is looked up.
+    plan = grams._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [b for a, b in zip(plan, plan[1:]) if "Exchange hashpartitioning(gram#" in a and "word#" in b]
