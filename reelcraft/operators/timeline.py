@@ -74,13 +74,21 @@ FROM tags t ASOF LEFT JOIN r ON t.userId = r.userId AND t.timestamp >= r.timesta
 
 
 def in_runs(rated: DataFrame, key: str, gap: int) -> DataFrame:
-    """Distinct rows of ``rated`` with ``started_at``: the first time of the row's run, in which each of the
-    key's rows comes at most ``gap`` seconds after the one before."""
+    """Distinct rows of ``rated`` with their ``part`` and ``started_at``: the first time of the row's run, in which each
+    of the key's rows comes at most ``gap`` seconds after the one before."""
     dealt = in_parts(rated, key).distinct().withColumn("at", F.col("timestamp"))
     pause = F.col("timestamp") - F.col("at_so_far")
     begun = (running(dealt, key, ["at"], "max", before=True)
              .select(*rated.columns, "part", F.when(pause.isNull() | (pause > gap), F.col("timestamp")).alias("began")))
-    return running(begun, key, ["began"], "max").select(*rated.columns, F.col("began_so_far").alias("started_at"))
+    return running(begun, key, ["began"], "max").select(*rated.columns, "part", F.col("began_so_far").alias("started_at"))
+
+
+def by_run(runs: DataFrame, key: str, *figures: Column) -> DataFrame:
+    """``figures`` of each run of ``in_runs``.
+
+    The runs of an uncut history lie in one task already; only those of histories cut into days are dealt again."""
+    uncut = runs.where(F.col("part") == UNCUT).groupBy(key, "part", "started_at").agg(*figures).drop("part")
+    return uncut.unionByName(runs.where(F.col("part") != UNCUT).groupBy(key, "started_at").agg(*figures))
 
 
 def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
@@ -88,7 +96,8 @@ def rating_sessions(ratings: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
 
     Rows without a plausible time do not count, and equal rows count once."""
     rated = ratings.where(F.col("userId").isNotNull() & is_epoch_seconds("timestamp")).select("userId", "movieId", "rating", "timestamp")
-    return in_runs(rated, "userId", gap).groupBy("userId", "started_at").agg(
+    return by_run(
+        in_runs(rated, "userId", gap), "userId",
         F.max("timestamp").alias("ended_at"), F.count("*").alias("n_ratings"), F.count_distinct("movieId").alias("n_movies"))
 
 
@@ -107,7 +116,8 @@ def rating_bursts(ratings: DataFrame, gap: int = BURST_GAP, enough: int = BURST_
     """Runs of a movie's ratings, each at most ``gap`` seconds after the one before, by at least ``enough`` users."""
     known = F.col("userId").isNotNull() & F.col("movieId").isNotNull() & is_epoch_seconds("timestamp")
     rated = ratings.where(known).select("userId", "movieId", "timestamp")
-    return in_runs(rated, "movieId", gap).groupBy("movieId", "started_at").agg(
+    return by_run(
+        in_runs(rated, "movieId", gap), "movieId",
         F.max("timestamp").alias("ended_at"), F.count_distinct("userId").alias("n_users")).where(F.col("n_users") >= enough)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 
 import pytest
@@ -54,6 +55,24 @@ def test_prior_rating_equals_a_search(spark):
     assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, want))
 
 
+def _final_plan(rows) -> str:
+    """The plan that Spark ended with, having seen how many rows each part has."""
+    rows.collect()
+    return rows._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
+def test_short_histories_are_dealt_once(spark):
+    plan = _final_plan(timeline.rating_sessions(spark.createDataFrame(_history(20, 100, 1), RATINGS)))
+    assert "hashpartitioning(userId" in plan and "started_at" not in "".join(re.findall(r"hashpartitioning\(.*", plan))
+
+
+def test_sittings_in_histories_cut_into_days(spark, monkeypatch):
+    ratings = spark.createDataFrame(_history(20, 600, 1), RATINGS)
+    whole = sorted(map(tuple, timeline.rating_sessions(ratings).collect()))
+    monkeypatch.setattr(timeline, "LONG_HISTORY", 100)
+    assert sorted(map(tuple, timeline.rating_sessions(ratings).collect())) == whole
+
+
 def test_planted_shifts_are_found(spark):
     chance = random.Random(5)
     rows = [(u, 1, 2.0 if t < 300 else 4.5, t * 5000) for u, t in enumerate(range(600))]         # a lasting shift
