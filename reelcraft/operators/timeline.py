@@ -17,6 +17,7 @@ SHIFT_STRENGTH = 5.0
 BURST_GAP, BURST_USERS = 3600, 5
 LONG_HISTORY = 500_000    # rows from which on a history is cut into days, and about as many go to a task
 UNCUT = -1 << 40          # the part of all rows in a shorter history; no day has this number
+USER_BUCKETS = 1 << 22    # users are hashed to so many numbers to pass over ratings by those who gave no tag
 
 
 def in_parts(rows: DataFrame, key: str) -> DataFrame:
@@ -54,7 +55,10 @@ def tags_with_prior_rating(tags: DataFrame, ratings: DataFrame) -> DataFrame:
     columns are NULL for a tag without a time or without an earlier rating.
     """
     rated = ratings.where(" AND ".join(f"{c} IS NOT NULL" for c in ("userId", "movieId", "rating", "timestamp")))
-    given = rated.select("userId", "timestamp", F.struct("timestamp", "movieId", "rating").alias("last"))
+    # Few users give tags.  The numbers are bounded, so they may go to every task; users who share one by chance do no harm.
+    bucket = F.pmod(F.xxhash64(F.col("userId").cast("long")), F.lit(USER_BUCKETS)).alias("bucket")
+    by_taggers = rated.select("*", bucket).join(F.broadcast(tags.select(bucket).distinct()), "bucket", "left_semi")
+    given = by_taggers.select("userId", "timestamp", F.struct("timestamp", "movieId", "rating").alias("last"))
     tagged = tags.select("userId", "timestamp", F.struct("movieId", "tag").alias("tagged"))
     both = in_parts(given.unionByName(tagged, allowMissingColumns=True), "userId")
     return running(both, "userId", ["last"], "max").where("tagged IS NOT NULL").select(

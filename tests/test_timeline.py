@@ -73,6 +73,15 @@ def test_sittings_in_histories_cut_into_days(spark, monkeypatch):
     assert sorted(map(tuple, timeline.rating_sessions(ratings).collect())) == whole
 
 
+def test_only_ratings_by_taggers_are_dealt(spark):
+    ratings = spark.range(2000).selectExpr("id AS userId", "id AS movieId", "3.0D AS rating", "id AS timestamp")
+    tags = spark.createDataFrame([(5, 1, "x", 9)], "userId long, movieId long, tag string, timestamp long")
+    got = timeline.tags_with_prior_rating(tags, ratings)
+    assert [tuple(r) for r in got.collect()] == [(5, 1, "x", 9, 5, 3.0, 5)]
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("RepartitionByExpression"):]
+
+
 def test_planted_shifts_are_found(spark):
     chance = random.Random(5)
     rows = [(u, 1, 2.0 if t < 300 else 4.5, t * 5000) for u, t in enumerate(range(600))]         # a lasting shift
