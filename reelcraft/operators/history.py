@@ -21,17 +21,19 @@ def apply_delivery(history: DataFrame, records: DataFrame) -> DataFrame:
     """
     entry = records.groupBy("movieId", "batch").agg(F.max(F.struct("line_no", "title", "genres")).alias("r")).select(
         "movieId", F.col("batch").alias("new_batch"), F.col("r.title").alias("new_title"), F.col("r.genres").alias("new_genres"))
-    met = history.where("is_current").join(entry, "movieId", "full").where("last_batch IS NULL OR new_batch IS NULL OR new_batch > last_batch")
+    # A full join deals both sides to the tasks; neither is copied to all of them by way of the driver.
+    met = history.where("is_current").join(entry, "movieId", "full")
+    counts = F.col("new_batch").isNotNull() & (F.col("last_batch").isNull() | (F.col("new_batch") > F.col("last_batch")))
     same = F.col("version").isNotNull() & F.col("title").eqNullSafe(F.col("new_title")) & F.col("genres").eqNullSafe(F.col("new_genres"))
-    starts = F.col("new_batch").isNotNull() & ~same
-    carried = met.where("version IS NOT NULL").select(
-        "movieId", "version", "title", "genres", "first_batch",
-        F.when(same & F.col("new_batch").isNotNull(), F.col("new_batch")).otherwise(F.col("last_batch")).alias("last_batch"), (~starts).alias("is_current"))
-    begun = met.where(starts).select(
-        "movieId", (F.coalesce("version", F.lit(0)) + 1).alias("version"), F.col("new_title").alias("title"), F.col("new_genres").alias("genres"),
-        F.col("new_batch").alias("first_batch"), F.col("new_batch").alias("last_batch"), F.lit(True).alias("is_current"))
-    passed_over = history.join(met.where("version IS NOT NULL").select("movieId", "version"), ["movieId", "version"], "left_anti")
-    return passed_over.unionByName(carried).unionByName(begun).select(*history.columns)
+    carried = F.struct("version", "title", "genres", "first_batch",
+                       F.when(counts & same, F.col("new_batch")).otherwise(F.col("last_batch")).alias("last_batch"),
+                       (~counts | same).alias("is_current"))
+    begun = F.struct((F.coalesce("version", F.lit(0)) + 1).alias("version"), F.col("new_title").alias("title"),
+                     F.col("new_genres").alias("genres"), F.col("new_batch").alias("first_batch"),
+                     F.col("new_batch").alias("last_batch"), F.lit(True).alias("is_current"))
+    versions = F.array_compact(F.array(F.when(F.col("version").isNotNull(), carried), F.when(counts & ~same, begun)))
+    now = met.select("movieId", F.explode(versions).alias("v")).select("movieId", "v.*")
+    return history.where("NOT is_current").unionByName(now).select(*history.columns)
 
 
 def apply_deliveries(records: DataFrame, folder: str) -> DataFrame:

@@ -93,6 +93,13 @@ def test_versions_equal_a_loop_and_repeats_change_nothing(spark):
         assert sorted(map(str, again.collect())) == sorted(map(str, kept.collect()))
 
 
+def test_no_side_of_a_delivery_is_copied_to_all_tasks(spark):
+    records = spark.createDataFrame([(1, 2, 7, "A", None)], RECORDS)
+    again = history.apply_delivery(history.apply_delivery(history.empty_history(spark), records), records)
+    again.collect()  # Spark decides on copies when it has seen how large the sides are
+    assert "BroadcastHashJoin" not in again._jdf.queryExecution().executedPlan().executedPlan().toString()
+
+
 @pytest.mark.parametrize("tables", ["sf01", "odd"])
 def test_history_of_the_feed(spark, tables, request):
     folder = request.getfixturevalue(tables)
